@@ -9,6 +9,7 @@ field that is absent, null or of another JSON type is NULL.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +44,25 @@ def endpoint_objects(api: DataFrame, endpoint: str, distinct: bool = True) -> Da
     return o.dropDuplicates(["session_key", "payload"]) if distinct else o
 
 
-def typed(objs: DataFrame, fields: Mapping[str, str], keep: tuple[str, ...] = ("session_key",)) -> DataFrame:
+def parsed(objs: DataFrame, keep: tuple[str, ...], label: str) -> DataFrame:
+    """Parse each payload once into VARIANT ``__v``, observing parsed and unparsable counts.
+
+    The observation (metric name ``parsed_<label>_<id>``) reports how many
+    payloads were read and how many were not JSON. It also marks the parse
+    as a step of its own: Catalyst does not push later filters on typed
+    fields below it, which would re-parse the payload inside each predicate.
+    """
+    out = objs.select(*keep, J.parse(F.col("payload")).alias("__v"))
+    return out.observe(
+        f"parsed_{label}_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("__v").isNull()).alias("unparsable"),
+    )
+
+
+def typed(objs: DataFrame, fields: Mapping[str, str], keep: tuple[str, ...] = ("session_key",), label: str = "objects") -> DataFrame:
     """Project typed fields out of the payload, parsing it once."""
-    parsed = objs.select(*keep, J.parse(F.col("payload")).alias("__v"))
+    parsed_objs = parsed(objs, keep, label)
     v = F.col("__v")
     cols: list[Column] = []
     for name, kind in fields.items():
@@ -53,7 +70,7 @@ def typed(objs: DataFrame, fields: Mapping[str, str], keep: tuple[str, ...] = ("
             cols.append(iso_to_utc_ntz(J.field(v, name, "string")).alias(name))
         else:
             cols.append(J.field(v, name, kind).alias(name))
-    return parsed.select(*keep, *cols)
+    return parsed_objs.select(*keep, *cols)
 
 
 def lap_table(api: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def race_results(spark: SparkSession, root: str) -> DataFrame:
     objs = R.endpoint_objects(_api(spark, root), "session_result")
     v = F.col("__v")
     gap_s, laps_behind = R.gap_parts(v, "gap_to_leader")
-    parsed = objs.select("session_key", "payload", J.parse(F.col("payload")).alias("__v")).select(
+    parsed = R.parsed(objs, ("session_key", "payload"), "session_result").select(
         "session_key", "payload",
         J.field(v, "driver_number", "int").alias("driver_number"),
         J.field(v, "position", "int").alias("position"),
@@ -273,7 +273,7 @@ def interval_gaps(spark: SparkSession, root: str) -> DataFrame:
     objs = R.endpoint_objects(_api(spark, root), "intervals")
     v = F.col("__v")
     text = J.field(v, "gap_to_leader", "string")
-    rows = objs.select("session_key", J.parse(F.col("payload")).alias("__v")).select(
+    rows = R.parsed(objs, ("session_key",), "intervals").select(
         "session_key",
         J.field(v, "driver_number", "int").alias("driver_number"),
         iso_to_utc_ntz(J.field(v, "date", "string")).alias("date"),
@@ -292,7 +292,7 @@ def race_meetings(spark: SparkSession, root: str) -> DataFrame:
     """Clean meetings: one row per positive meeting key, the greatest payload winning."""
     objs = _api(spark, root).filter(F.col("endpoint") == "meetings").select("param_value", "payload")
     v = F.col("__v")
-    rows = objs.select("param_value", "payload", J.parse(F.col("payload")).alias("__v")).select(
+    rows = R.parsed(objs, ("param_value", "payload"), "meetings").select(
         "payload",
         J.field(v, "meeting_key", "bigint").alias("meeting_key"),
         F.coalesce(J.field(v, "year", "int"), F.col("param_value").cast("int")).alias("year"),
@@ -308,7 +308,7 @@ def race_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Clean sessions: one row per positive session key with its meeting."""
     objs = _api(spark, root).filter(F.col("endpoint") == "sessions").select("param_value", "payload")
     v = F.col("__v")
-    rows = objs.select("param_value", "payload", J.parse(F.col("payload")).alias("__v")).select(
+    rows = R.parsed(objs, ("param_value", "payload"), "sessions").select(
         "payload",
         J.field(v, "session_key", "bigint").alias("session_key"),
         F.coalesce(J.field(v, "meeting_key", "bigint"), F.col("param_value")).alias("meeting_key"),
@@ -326,7 +326,7 @@ def driver_roster(spark: SparkSession, root: str) -> DataFrame:
     """Drivers per session with names and teams; the greatest payload wins per driver."""
     objs = R.endpoint_objects(_api(spark, root), "drivers", distinct=False)
     v = F.col("__v")
-    rows = objs.select("session_key", "payload", J.parse(F.col("payload")).alias("__v")).select(
+    rows = R.parsed(objs, ("session_key", "payload"), "drivers").select(
         "session_key", "payload",
         J.field(v, "driver_number", "int").alias("driver_number"),
         J.field(v, "full_name", "string").alias("full_name"),
@@ -408,3 +408,37 @@ def drop_missing_keys(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     return parent_key_check(objs)
+
+
+def stint_lap_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Lap pace per stint: laps run, mean and best lap, and the per-lap trend (tyre degradation).
+
+    Valid laps (positive duration, not pit-out) are matched to stints of the
+    same session and driver whose ``lap_start..lap_end`` holds the lap
+    number. Each stint lists its lap numbers, clipped to the range of laps
+    the driver actually has, so the match is an equi-join on
+    ``(session, driver, lap_number)`` and a bogus lap range cannot blow up.
+    """
+    api = _api(spark, root)
+    laps = _valid_laps(spark, root).filter(F.col("lap_duration") > 0).filter(F.col("lap_number").isNotNull())
+    span = laps.groupBy("session_key", "driver_number").agg(F.min("lap_number").alias("lo"), F.max("lap_number").alias("hi"))
+    stints = R.typed(
+        R.endpoint_objects(api, "stints"),
+        {"driver_number": "int", "stint_number": "int", "compound": "string", "lap_start": "int", "lap_end": "int"},
+    ).filter(F.col("driver_number").isNotNull() & (F.col("lap_end") >= F.col("lap_start")))
+    stints = stints.withColumn("compound", F.upper(F.trim(F.col("compound")))).distinct()
+    clipped = stints.join(span, ["session_key", "driver_number"]).select(
+        "session_key", "driver_number", "stint_number", "compound",
+        F.greatest("lap_start", "lo").alias("a"), F.least("lap_end", "hi").alias("b"),
+    ).filter(F.col("a") <= F.col("b"))
+    stint_laps = clipped.select(
+        "session_key", "driver_number", "stint_number", "compound", F.explode(F.sequence("a", "b")).alias("lap_number")
+    )
+    matched = stint_laps.join(laps.select("session_key", "driver_number", "lap_number", "lap_duration"),
+                              ["session_key", "driver_number", "lap_number"])
+    return matched.groupBy("session_key", "driver_number", "stint_number", "compound").agg(
+        F.count(F.lit(1)).alias("n_laps"),
+        F.avg("lap_duration").alias("mean_lap"),
+        F.min("lap_duration").alias("best_lap"),
+        F.regr_slope("lap_duration", "lap_number").alias("pace_slope"),
+    )

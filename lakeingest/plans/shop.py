@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeingest.functions.text import clean_text
@@ -236,3 +236,18 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
         "first_order",
         "last_order",
     )
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and value per normalised status and month, with each status's share of the month's orders.
+
+    Statuses are trimmed and lower-cased so ``PAGO `` and ``pago`` agree.
+    The share is a window over the already aggregated months, so it never
+    touches order rows.
+    """
+    o = read_table(spark, root, ORDERS)
+    per = o.groupBy(clean.month_text(F.col("criado_em")).alias("periodo"), clean_text(F.col("status"), "lower").alias("status")).agg(
+        F.count(F.lit(1)).alias("n_orders"), F.sum("valor_total").alias("valor_total_sum")
+    )
+    month = Window.partitionBy("periodo")
+    return per.withColumn("share", F.col("n_orders") / F.sum("n_orders").over(month))

@@ -12,7 +12,7 @@ REPORTS = [
     "stock_value_by_category", "describe_numeric", "profile_columns", "check_nulls",
     "check_unique", "check_rules", "check_foreign_key", "check_schema", "clean_columns",
     "email_duplicates", "normalize_utc", "sales_by_month", "sales_by_category",
-    "customer_order_summary",
+    "customer_order_summary", "order_status_funnel",
 ]
 
 
