@@ -7,6 +7,7 @@ the textual ``lsn`` is carried through but never compared. Rows that share a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,18 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def decode_changes(lines: DataFrame) -> DataFrame:
+def decode_changes(lines: DataFrame, schema: str | None = None, table: str | None = None) -> DataFrame:
     """Decode INSERT, UPDATE and DELETE lines into schema, table, op, ``cols`` and ``old_key``.
 
     Lines that are not row changes (transaction markers, truncates, malformed
-    text) are dropped; :func:`rejects` lists them. Everything is a built-in
-    expression evaluated on the JVM. The stages are separate projections so
-    the body is scanned once and each intermediate array is built once.
+    text) are dropped; :func:`rejects` lists them. With ``schema`` and
+    ``table``, only that table's lines are kept, before their bodies are
+    decoded. Everything is a built-in expression evaluated on the JVM. The
+    stages are separate projections so the body is scanned once and each
+    intermediate array is built once; the result is observed (metric
+    ``decoded_<id>``: decoded changes), which also keeps Catalyst from
+    pushing later filters on ``cols`` back into the decoding, where they
+    would decode the body again.
     """
     pattern = fx.CHANGE
     data = F.col("data")
@@ -43,15 +49,20 @@ def decode_changes(lines: DataFrame) -> DataFrame:
         F.regexp_extract(data, pattern, 3).alias("op"),
         F.regexp_extract(data, pattern, 4).alias("__body"),
     )
+    if schema is not None:
+        header = header.filter(F.col("schema_name") == schema)
+    if table is not None:
+        header = header.filter(F.col("table_name") == table)
     toks = header.select("*", fx.tokens(F.col("__body")).alias("__toks")).drop("__body")
     entries = toks.select(
         "*", fx.part_entries(F.col("__toks"), "new").alias("__new"), fx.part_entries(F.col("__toks"), "old").alias("__old")
     ).drop("__toks")
-    return entries.select(
+    decoded = entries.select(
         "seq", "lsn", "xid", "schema_name", "table_name", "op",
         fx.last_wins_map(F.col("__new")).alias("cols"),
         F.when(F.col("__old").isNotNull(), fx.last_wins_map(F.col("__old"))).alias("old_key"),
     )
+    return decoded.observe(f"decoded_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("changes"))
 
 
 def rejects(lines: DataFrame) -> DataFrame:

@@ -68,9 +68,13 @@ def cdc_change_summary(spark: SparkSession, root: str) -> DataFrame:
     return cdc.change_summary(_decoded(spark, root))
 
 
+def _target(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.decode_changes(cdc.distinct_lines(_log(spark, root)), TARGET_SCHEMA, TARGET_TABLE)
+
+
 def cdc_latest_change(spark: SparkSession, root: str) -> DataFrame:
     """The last change to each customer id seen in the log, with its change count."""
-    changes = cdc.target_changes(_decoded(spark, root), TARGET_SCHEMA, TARGET_TABLE)
+    changes = _target(spark, root)
     return cdc.latest_change_per_key(changes, KEY)
 
 
@@ -119,7 +123,7 @@ def ingest_batch(
     batch = cdc.log_batch(log, offset, limit).cache()
     try:
         next_offset = batch.agg(F.max("seq")).first()[0]
-        changes = cdc.target_changes(cdc.decode_changes(batch), schema, table)
+        changes = cdc.decode_changes(batch, schema, table)
         env = cdc.envelope(changes, F.lit(run_ts))
         area = f"{lake_root.rstrip('/')}/raw/inc"
         location, rows = lakecsv.land_dated_batch(env, area, prefix, run_ts)
@@ -179,5 +183,4 @@ def cdc_backfill(spark: SparkSession, root: str, limit: int = DEFAULT_LIMIT,
 
 def cdc_apply_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The customer table after applying every decoded customer change to the snapshot."""
-    changes = cdc.target_changes(_decoded(spark, root), TARGET_SCHEMA, TARGET_TABLE)
-    return apply_changes(read_table(spark, root, SNAPSHOT), changes, KEY)
+    return apply_changes(read_table(spark, root, SNAPSHOT), _target(spark, root), KEY)

@@ -112,7 +112,7 @@ def run_change_stream(spark: SparkSession, source_dir: str, lake_root: str, stat
         try:
             top = lines.agg(F.max("seq")).first()[0]
             log.put(batch_id, run_ts, hwm, max(x for x in (hwm, top) if x is not None) if (hwm, top) != (None, None) else None)
-            changes = cdc.target_changes(cdc.decode_changes(lines), schema, table)
+            changes = cdc.decode_changes(lines, schema, table)
             env = cdc.envelope(changes, F.lit(run_ts))
             prefix = f"{ENVELOPE_PREFIX}_{run_ts:%Y%m%d_%H%M%S}_{batch_id:06d}"
             if not env.isEmpty():
@@ -167,7 +167,7 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
         lines = lines.cache()
         try:
             top = lines.agg(F.max("seq")).first()[0]
-            changes = cdc.target_changes(cdc.decode_changes(lines), schema, table)
+            changes = cdc.decode_changes(lines, schema, table)
             merged = apply_changes(current(batch_id), changes, key).select(*columns)
             merged.write.mode("overwrite").parquet(f"{state}/table/version={batch_id}")
             log.put(batch_id, _now(), hwm, max(x for x in (hwm, top) if x is not None) if (hwm, top) != (None, None) else None)
