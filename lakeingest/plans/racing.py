@@ -97,12 +97,16 @@ def lap_speed_profile(spark: SparkSession, root: str, bucket_seconds: int = LAP_
     samples = R.car_samples(api).filter(F.col("date").isNotNull()).select(
         "session_key", "driver_number", "speed", F.unix_micros(F.col("date").cast("timestamp")).alias("__t")
     ).withColumn("__b", F.floor(F.col("__t") / width))
-    hits = lap_buckets.join(samples, ["session_key", "driver_number", "__b"]).filter(
-        (F.col("__t") >= F.col("__s")) & (F.col("__t") < F.col("__e"))
+    in_lap = (
+        (lap_buckets["session_key"] == samples["session_key"])
+        & (lap_buckets["driver_number"] == samples["driver_number"])
+        & (lap_buckets["__b"] == samples["__b"])
+        & (samples["__t"] >= lap_buckets["__s"])
+        & (samples["__t"] < lap_buckets["__e"])
     )
-    per_lap = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_samples"), F.max("speed").alias("max_speed"))
-    return laps.join(per_lap, keys, "left").select(
-        *keys, F.coalesce(F.col("n_samples"), F.lit(0)).alias("n_samples"), F.col("max_speed").cast("int").alias("max_speed")
+    hits = lap_buckets.join(samples, in_lap, "left").select(*[lap_buckets[k] for k in keys], samples["__t"], samples["speed"])
+    return hits.groupBy(*keys).agg(
+        F.count("__t").alias("n_samples"), F.max("speed").cast("int").alias("max_speed")
     )
 
 
