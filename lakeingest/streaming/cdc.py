@@ -22,6 +22,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeingest.operators import cdc
 from lakeingest.operators.cdc_apply import apply_changes
@@ -136,26 +137,87 @@ def read_stream_envelopes(spark: SparkSession, lake_root: str) -> DataFrame:
     return lakecsv.read_batches(spark, f"{lake_root.rstrip('/')}/raw/inc", ENVELOPE_SCHEMA).select(*ENVELOPE_SCHEMA.names)
 
 
+MANIFEST_SCHEMA = "batch_id bigint, bucket int, version bigint"
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A keyed table stored as versioned hash buckets: ``table/bucket=B/version=K``.
+
+    A manifest row ``(batch_id, bucket, version)`` marks bucket ``B`` as
+    rewritten by micro-batch ``K``. The current table is, per bucket, its
+    latest version, or the snapshot's rows of that bucket if it was never
+    rewritten. Only the (bucket, version) pairs, at most one per bucket,
+    are brought to the driver to choose the partitions to read.
+    """
+
+    def __init__(self, spark: SparkSession, snapshot: DataFrame, state: str, key: str, buckets: int):
+        self.spark, self.snapshot, self.key, self.buckets = spark, snapshot, key, buckets
+        self.table = f"{state}/table"
+        self.manifest = f"{state}/manifest"
+
+    def _current_versions(self, committed: list[int]) -> dict[int, int]:
+        if not committed:
+            return {}
+        try:
+            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return {}
+            raise
+        rows = m.filter(F.col("batch_id").isin(committed)).groupBy("bucket").agg(F.max("version").alias("v")).collect()
+        return {r.bucket: r.v for r in rows}
+
+    def rows(self, committed: list[int], only: list[int] | None = None) -> DataFrame:
+        """Current rows, optionally of the listed buckets only."""
+        versions = self._current_versions(committed)
+        wanted = set(range(self.buckets)) if only is None else set(only)
+        base = self.snapshot.filter(_bucket(self.key, self.buckets).isin(sorted(wanted - set(versions))))
+        picked = {b: v for b, v in versions.items() if b in wanted}
+        if not picked:
+            return base
+        cond = None
+        for b, v in sorted(picked.items()):
+            c = (F.col("bucket") == b) & (F.col("version") == v)
+            cond = c if cond is None else cond | c
+        layout = T.StructType([*self.snapshot.schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
+        stored = self.spark.read.schema(layout).parquet(self.table)
+        return base.unionByName(stored.filter(cond).select(*self.snapshot.columns))
+
+    def write(self, rows: DataFrame, batch_id: int, touched: list[int]) -> None:
+        out = rows.withColumn("bucket", _bucket(self.key, self.buckets)).withColumn("version", F.lit(batch_id).cast("bigint"))
+        (
+            out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "version").parquet(self.table)
+        )
+        marks = [(batch_id, b, batch_id) for b in touched]
+        self.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.manifest}/batch={batch_id}")
+
+
 def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, state_dir: str, files_per_batch: int = 1,
-                     schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE, key: str = KEY) -> None:
+                     schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE, key: str = KEY, buckets: int = 64) -> None:
     """Keep a table current from the log stream, starting from ``snapshot``.
 
-    Micro-batch ``k`` applies its new changes (in seq order) to version
-    ``k − 1`` of the table and writes version ``k``; a batch whose record
-    exists already finished and is skipped on retry. Parts are expected in
-    seq order, so lines at or below the high-water mark are copies.
+    Micro-batch ``k`` decodes its new changes, finds the key buckets they
+    touch (new keys and moved-from keys), applies the changes in seq order
+    to those buckets' current rows and writes them as version ``k``; other
+    buckets are not read or rewritten. A batch whose record exists already
+    finished and is skipped on retry; a retry before the record rewrites
+    the same version folders. Parts are expected in seq order, so lines at
+    or below the high-water mark are copies.
     """
     state = state_dir.rstrip("/")
     log = BatchLog(spark, f"{state}/batches")
-    columns = snapshot.columns
-    table_schema = snapshot.schema
+    stored = BucketedTable(spark, snapshot, state, key, buckets)
 
-    def current(before: int) -> DataFrame:
-        last = log.last_batch()
-        done = [] if last is None else [r.batch_id for r in log._all().filter(F.col("batch_id") < before).select("batch_id").collect()]
-        if not done:
-            return snapshot
-        return spark.read.schema(table_schema).parquet(f"{state}/table/version={max(done)}")
+    def committed_before(batch_id: int) -> list[int]:
+        records = log._all()
+        if records is None:
+            return []
+        return [r.batch_id for r in records.filter(F.col("batch_id") < batch_id).select("batch_id").collect()]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.get(batch_id) is not None:
@@ -167,9 +229,17 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
         lines = lines.cache()
         try:
             top = lines.agg(F.max("seq")).first()[0]
-            changes = cdc.decode_changes(lines, schema, table)
-            merged = apply_changes(current(batch_id), changes, key).select(*columns)
-            merged.write.mode("overwrite").parquet(f"{state}/table/version={batch_id}")
+            changes = cdc.decode_changes(lines, schema, table).cache()
+            keys = changes.select(F.explode(F.array(
+                F.try_element_at("cols", F.lit(key)).try_cast("bigint"),
+                F.try_element_at("old_key", F.lit(key)).try_cast("bigint"),
+            )).alias(key)).filter(F.col(key).isNotNull())
+            touched = sorted(r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect())
+            if touched:
+                base = stored.rows(committed_before(batch_id), touched)
+                merged = apply_changes(base, changes, key).select(*snapshot.columns)
+                stored.write(merged, batch_id, touched)
+            changes.unpersist()
             log.put(batch_id, _now(), hwm, max(x for x in (hwm, top) if x is not None) if (hwm, top) != (None, None) else None)
         finally:
             lines.unpersist()
@@ -184,10 +254,9 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
     query.awaitTermination()
 
 
-def current_table(spark: SparkSession, snapshot: DataFrame, state_dir: str) -> DataFrame:
-    """The latest committed version of a table maintained by :func:`run_apply_stream`."""
+def current_table(spark: SparkSession, snapshot: DataFrame, state_dir: str, key: str = KEY, buckets: int = 64) -> DataFrame:
+    """The latest committed state of a table maintained by :func:`run_apply_stream`."""
     state = state_dir.rstrip("/")
-    last = BatchLog(spark, f"{state}/batches").last_batch()
-    if last is None:
-        return snapshot
-    return spark.read.schema(snapshot.schema).parquet(f"{state}/table/version={last}")
+    records = BatchLog(spark, f"{state}/batches")._all()
+    committed = [] if records is None else [r.batch_id for r in records.select("batch_id").collect()]
+    return BucketedTable(spark, snapshot, state, key, buckets).rows(committed)
