@@ -184,3 +184,23 @@ def cdc_backfill(spark: SparkSession, root: str, limit: int = DEFAULT_LIMIT,
 def cdc_apply_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The customer table after applying every decoded customer change to the snapshot."""
     return apply_changes(read_table(spark, root, SNAPSHOT), _target(spark, root), KEY)
+
+
+def cdc_decode_header(spark: SparkSession, root: str) -> DataFrame:
+    """Schema, table and operation of every row-change line (the header of the decoding)."""
+    return _decoded(spark, root).select("seq", "schema_name", "table_name", "op")
+
+
+def cdc_decode_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded column values and old key of every row-change line."""
+    return _decoded(spark, root).select("seq", "cols", "old_key")
+
+
+def cdc_filter_table(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded changes of the customer table only (exact, case-sensitive names)."""
+    return _target(spark, root)
+
+
+def cdc_envelope(spark: SparkSession, root: str, run_ts: dt.datetime = REPORT_RUN_TS) -> DataFrame:
+    """The landing envelope of every customer-table change in the log, one capture time per run."""
+    return cdc.envelope(_target(spark, root), F.lit(run_ts))

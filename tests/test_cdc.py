@@ -195,3 +195,16 @@ def test_apply_snapshot_matches_replay(spark, case):
     assert set(got) == set(expected)
     for k, row in expected.items():
         assert got[k] == row, k
+
+
+def test_decoding_steps_agree_with_reference(spark, case):
+    root, _, _, decoded = case
+    header = {r.seq: (r.schema_name, r.table_name, r.op) for r in cdc.cdc_decode_header(spark, root).collect()}
+    assert header == {seq: d[:3] for seq, (_, d) in decoded.items()}
+    columns = {r.seq: (r.cols, r.old_key) for r in cdc.cdc_decode_columns(spark, root).collect()}
+    assert columns == {seq: (d[3], d[4]) for seq, (_, d) in decoded.items()}
+    customer = {seq for seq, (_, d) in decoded.items() if d[0] == "db_loja" and d[1] == "cliente"}
+    assert {r.seq for r in cdc.cdc_filter_table(spark, root).collect()} == customer
+    env = cdc.cdc_envelope(spark, root).collect()
+    assert {r.seq: json.loads(r.columns) for r in env} == {seq: decoded[seq][1][3] for seq in customer}
+    assert {r.capture_ts for r in env} == {cdc.REPORT_RUN_TS}
