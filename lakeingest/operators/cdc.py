@@ -84,18 +84,27 @@ def batch_bounds(log: DataFrame, offset: int | None, limit: int) -> tuple[int |
     The batch takes the first ``limit`` distinct lines after ``offset`` in
     ``seq`` order and, if the last of them is not a COMMIT, extends through
     the next COMMIT (or to the end of the log) so a transaction is never split.
-    ``through`` is None when the batch runs to the end of the log. Only two
-    small scalars come back to the driver: the ``limit``-th seq (a top-k that
-    keeps ``limit`` values per partition) and the closing COMMIT's seq, both
-    computed with the seq filter pushed into the scan.
+    ``through`` is None when the batch runs to the end of the log.
+
+    The ``limit``-th distinct seq comes from a top-k over raw rows (each
+    partition keeps a bounded heap; nothing is shuffled), widened only when
+    copies of lines leave fewer than ``limit`` distinct values. At most a few
+    times ``limit`` seq numbers and one closing COMMIT seq reach the driver,
+    and the ``seq`` filters are pushed into the Parquet scan.
     """
     after = log if offset is None else log.filter(F.col("seq") > F.lit(offset))
-    first = after.select("seq").distinct().orderBy("seq").limit(limit)
-    cut, n = first.agg(F.max("seq"), F.count(F.lit(1))).first()
-    if n < limit or cut is None:
-        return offset, None, int(n)
+    k = limit
+    while True:
+        taken = [r[0] for r in after.select("seq").orderBy("seq").limit(k).collect()]
+        distinct = sorted(set(taken))
+        if len(distinct) >= limit or len(taken) < k:
+            break
+        k *= 2
+    if len(distinct) < limit:
+        return offset, None, len(distinct)
+    cut = distinct[limit - 1]
     close = after.filter((F.col("seq") >= F.lit(cut)) & is_commit(F.col("data"))).agg(F.min("seq")).first()[0]
-    return offset, close, int(n)
+    return offset, close, limit
 
 
 def log_batch(log: DataFrame, offset: int | None, limit: int) -> DataFrame:
