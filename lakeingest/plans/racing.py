@@ -446,3 +446,24 @@ def stint_lap_pace(spark: SparkSession, root: str) -> DataFrame:
         F.min("lap_duration").alias("best_lap"),
         F.regr_slope("lap_duration", "lap_number").alias("pace_slope"),
     )
+
+
+def bronze_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per API request: its objects, the keys they carry, and the dataset keys none of them carries.
+
+    A dataset's key set is the union over all its objects, the columns its
+    bronze files get. A request whose objects lack some of those keys shows
+    field drift (renamed, dropped or optional fields) before it reaches a
+    typed table. Key sets are schema-sized, so the per-request and
+    per-dataset lists stay small whatever the number of objects.
+    """
+    api = _api(spark, root)
+    req = ["endpoint", "param_name", "param_value"]
+    seen = api.select(*req, F.explode(F.json_object_keys("payload")).alias("key")).distinct()
+    union = seen.select("endpoint", "key").distinct().groupBy("endpoint").agg(F.collect_list("key").alias("all_keys"))
+    per_req = seen.groupBy(*req).agg(F.collect_list("key").alias("keys"))
+    sizes = api.groupBy(*req).agg(F.count(F.lit(1)).alias("n_objects"))
+    return per_req.join(union, "endpoint").join(sizes, req).select(
+        *req, "n_objects", F.size("keys").cast("bigint").alias("n_keys"),
+        F.array_sort(F.array_except("all_keys", "keys")).alias("missing_keys"),
+    )

@@ -89,13 +89,12 @@ def _log_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> D
     return spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def run_change_stream(spark: SparkSession, source_dir: str, lake_root: str, state_dir: str,
-                      files_per_batch: int = 1, schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE) -> None:
-    """Consume every log file not yet consumed and land the target table's changes as CSV envelopes.
+def envelope_writer(spark: SparkSession, lake_root: str, state_dir: str, schema: str = TARGET_SCHEMA,
+                    table: str = TARGET_TABLE):
+    """The micro-batch function of :func:`run_change_stream`: ``(batch, batch_id) -> None``.
 
-    Each micro-batch lands under ``raw/inc/data=YYYYMMDD/batch=cliente_cdc_<time>_<id>``
-    with the micro-batch's processing time as ``capture_ts``. Returns when
-    all files present at start are consumed; call again to resume.
+    Calling it again with the same ``batch_id`` (a retry) rewrites the same
+    output partition with the same rows.
     """
     area = f"{lake_root.rstrip('/')}/raw/inc"
     log = BatchLog(spark, f"{state_dir.rstrip('/')}/batches")
@@ -123,9 +122,20 @@ def run_change_stream(spark: SparkSession, source_dir: str, lake_root: str, stat
         finally:
             lines.unpersist()
 
+    return land
+
+
+def run_change_stream(spark: SparkSession, source_dir: str, lake_root: str, state_dir: str,
+                      files_per_batch: int = 1, schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE) -> None:
+    """Consume every log file not yet consumed and land the target table's changes as CSV envelopes.
+
+    Each micro-batch lands under ``raw/inc/data=YYYYMMDD/batch=cliente_cdc_<time>_<id>``
+    with the micro-batch's processing time as ``capture_ts``. Returns when
+    all files present at start are consumed; call again to resume.
+    """
     query = (
         _log_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(land)
+        .writeStream.foreachBatch(envelope_writer(spark, lake_root, state_dir, schema, table))
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -197,18 +207,9 @@ class BucketedTable:
         self.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.manifest}/batch={batch_id}")
 
 
-def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, state_dir: str, files_per_batch: int = 1,
-                     schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE, key: str = KEY, buckets: int = 64) -> None:
-    """Keep a table current from the log stream, starting from ``snapshot``.
-
-    Micro-batch ``k`` decodes its new changes, finds the key buckets they
-    touch (new keys and moved-from keys), applies the changes in seq order
-    to those buckets' current rows and writes them as version ``k``; other
-    buckets are not read or rewritten. A batch whose record exists already
-    finished and is skipped on retry; a retry before the record rewrites
-    the same version folders. Parts are expected in seq order, so lines at
-    or below the high-water mark are copies.
-    """
+def bucket_merger(spark: SparkSession, snapshot: DataFrame, state_dir: str, schema: str = TARGET_SCHEMA,
+                  table: str = TARGET_TABLE, key: str = KEY, buckets: int = 64):
+    """The micro-batch function of :func:`run_apply_stream`: ``(batch, batch_id) -> None``."""
     state = state_dir.rstrip("/")
     log = BatchLog(spark, f"{state}/batches")
     stored = BucketedTable(spark, snapshot, state, key, buckets)
@@ -244,9 +245,25 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
         finally:
             lines.unpersist()
 
+    return merge
+
+
+def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame, state_dir: str, files_per_batch: int = 1,
+                     schema: str = TARGET_SCHEMA, table: str = TARGET_TABLE, key: str = KEY, buckets: int = 64) -> None:
+    """Keep a table current from the log stream, starting from ``snapshot``.
+
+    Micro-batch ``k`` decodes its new changes, finds the key buckets they
+    touch (new keys and moved-from keys), applies the changes in seq order
+    to those buckets' current rows and writes them as version ``k``; other
+    buckets are not read or rewritten. A batch whose record exists already
+    finished and is skipped on retry; a retry before the record rewrites
+    the same version folders. Parts are expected in seq order, so lines at
+    or below the high-water mark are copies.
+    """
+    state = state_dir.rstrip("/")
     query = (
         _log_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(bucket_merger(spark, snapshot, state_dir, schema, table, key, buckets))
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeingest.operators import cdc as ops
 from lakeingest.plans import cdc
-from tests import cdc_reference as ref
+from tests import cdc_bruteforce as ref
 from tests.conftest import data_root
 
 ROOTS = ["sf0.01", "odd"]

@@ -19,7 +19,7 @@ PURE_REPORTS = [
         "pit_stop_summary", "race_results", "positions_gained", "weather_summary", "race_control_flags",
         "team_radio_counts", "telemetry_speed_stats", "telemetry_speed_quantiles", "drs_usage", "latest_position",
         "interval_gaps", "race_meetings", "race_sessions", "driver_roster", "session_leaderboard", "meeting_calendar",
-        "api_endpoint_volume", "drop_missing_keys", "stint_lap_pace",
+        "api_endpoint_volume", "drop_missing_keys", "stint_lap_pace", "bronze_schema_drift",
     )
 ] + [(lake, n) for n in ("lake_inventory", "lake_landing_check", "lake_partition_summary", "verify_sizes", "bronze_coverage")] + [
     (cdc, n) for n in ("cdc_decode", "cdc_rejects", "cdc_change_summary", "cdc_latest_change", "cdc_duplicate_lines", "cdc_transaction_summary")
