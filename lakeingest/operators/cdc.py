@@ -78,31 +78,66 @@ def is_commit(data: Column) -> Column:
     return data.rlike(fx.COMMIT)
 
 
+def _distinct_upto(after: DataFrame, hi: int) -> int:
+    return after.filter(F.col("seq") <= F.lit(hi)).agg(F.count_distinct("seq")).first()[0]
+
+
+def _nth_distinct_seq(after: DataFrame, n: int) -> tuple[int | None, int]:
+    """The ``n``-th smallest distinct seq of ``after`` (or None and the count if fewer exist).
+
+    First a top-k of ``2n`` raw rows (a bounded heap per partition, no
+    shuffle). If copies of lines leave fewer than ``n`` distinct values there,
+    the cut is found by counting distinct seqs over seq ranges (filters
+    pushed into the scan) until a window holds at most ``4n`` of them, which
+    are then collected. No step brings more than ``4n`` values to the driver,
+    however many copies one line has.
+    """
+    taken = [r[0] for r in after.select("seq").orderBy("seq").limit(2 * n).collect()]
+    first = sorted(set(taken))
+    if len(first) >= n:
+        return first[n - 1], n
+    if len(taken) < 2 * n:
+        return None, len(first)
+    top = after.agg(F.max("seq")).first()[0]
+    below, count_below = first[-1], len(first)
+    step = max(first[-1] - first[0], 1)
+    while True:
+        upper = min(below + step, top)
+        count_upper = _distinct_upto(after, upper)
+        if count_upper >= n:
+            break
+        if upper >= top:
+            return None, count_upper
+        below, count_below, step = upper, count_upper, step * 2
+    while count_upper - count_below > 4 * n:
+        mid = (below + upper) // 2
+        c = _distinct_upto(after, mid)
+        if c >= n:
+            upper, count_upper = mid, c
+        else:
+            below, count_below = mid, c
+    window = [
+        r[0]
+        for r in after.filter((F.col("seq") > F.lit(below)) & (F.col("seq") <= F.lit(upper)))
+        .select("seq").distinct().orderBy("seq").collect()
+    ]
+    return window[n - count_below - 1], n
+
+
 def batch_bounds(log: DataFrame, offset: int | None, limit: int) -> tuple[int | None, int | None, int]:
     """``(after, through, n_first)`` bounds of the next batch of at most ``limit`` lines.
 
     The batch takes the first ``limit`` distinct lines after ``offset`` in
     ``seq`` order and, if the last of them is not a COMMIT, extends through
     the next COMMIT (or to the end of the log) so a transaction is never split.
-    ``through`` is None when the batch runs to the end of the log.
-
-    The ``limit``-th distinct seq comes from a top-k over raw rows (each
-    partition keeps a bounded heap; nothing is shuffled), widened only when
-    copies of lines leave fewer than ``limit`` distinct values. At most a few
-    times ``limit`` seq numbers and one closing COMMIT seq reach the driver,
-    and the ``seq`` filters are pushed into the Parquet scan.
+    ``through`` is None when the batch runs to the end of the log. Only
+    bounded sets of seq numbers reach the driver (see ``_nth_distinct_seq``)
+    and every ``seq`` filter is pushed into the Parquet scan.
     """
     after = log if offset is None else log.filter(F.col("seq") > F.lit(offset))
-    k = limit
-    while True:
-        taken = [r[0] for r in after.select("seq").orderBy("seq").limit(k).collect()]
-        distinct = sorted(set(taken))
-        if len(distinct) >= limit or len(taken) < k:
-            break
-        k *= 2
-    if len(distinct) < limit:
-        return offset, None, len(distinct)
-    cut = distinct[limit - 1]
+    cut, n = _nth_distinct_seq(after, limit)
+    if cut is None:
+        return offset, None, n
     close = after.filter((F.col("seq") >= F.lit(cut)) & is_commit(F.col("data"))).agg(F.min("seq")).first()[0]
     return offset, close, limit
 

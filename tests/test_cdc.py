@@ -208,3 +208,17 @@ def test_decoding_steps_agree_with_reference(spark, case):
     env = cdc.cdc_envelope(spark, root).collect()
     assert {r.seq: json.loads(r.columns) for r in env} == {seq: decoded[seq][1][3] for seq in customer}
     assert {r.capture_ts for r in env} == {cdc.REPORT_RUN_TS}
+
+
+def test_log_batch_with_heavy_copies(spark):
+    # An invented log where one line was landed 500 times: the batch must still
+    # take the first distinct lines in seq order.
+    rows = [(s, f"0/{s:X}", s // 3, "COMMIT" if s % 3 == 0 else "BEGIN" if s % 3 == 1 else "x") for s in range(1, 61)]
+    rows += [(5, "0/5", 1, "x")] * 500
+    log = spark.createDataFrame(rows, "seq bigint, lsn string, xid bigint, data string")
+    from lakeingest.operators import cdc as ops
+
+    lines = [{"seq": s, "data": d} for s, _, _, d in rows]
+    for offset, limit in ((None, 10), (None, 7), (4, 9), (40, 50)):
+        expected = [r["seq"] for r in ref.log_batch(ref.distinct_lines(lines), offset, limit)]
+        assert sorted(r.seq for r in ops.log_batch(log, offset, limit).collect()) == expected
