@@ -21,6 +21,10 @@ IDENT = r'(?:"(?:[^"]++|"")++"|[^\s.:"]++)'
 # A decodable row change: schema, table, operation and body.
 CHANGE = rf"(?s)^table ({IDENT})\.({IDENT}): (INSERT|UPDATE|DELETE): (.*)$"
 
+# The header of a row change alone (schema, table, operation), anchored at the
+# start so that matching it never scans the body.
+CHANGE_HEAD = rf"^table ({IDENT})\.({IDENT}): (INSERT|UPDATE|DELETE): "
+
 # A truncate line.
 TRUNCATE = rf"(?s)^table {IDENT}\.{IDENT}: TRUNCATE: "
 

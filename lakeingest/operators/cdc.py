@@ -40,14 +40,14 @@ def decode_changes(lines: DataFrame, schema: str | None = None, table: str | Non
     pushing later filters on ``cols`` back into the decoding, where they
     would decode the body again.
     """
-    pattern = fx.CHANGE
+    head = fx.CHANGE_HEAD
     data = F.col("data")
-    header = lines.filter(data.rlike(pattern)).select(
+    header = lines.filter(data.rlike(head)).select(
         "seq", "lsn", "xid",
-        fx.unquote_ident(F.regexp_extract(data, pattern, 1)).alias("schema_name"),
-        fx.unquote_ident(F.regexp_extract(data, pattern, 2)).alias("table_name"),
-        F.regexp_extract(data, pattern, 3).alias("op"),
-        F.regexp_extract(data, pattern, 4).alias("__body"),
+        fx.unquote_ident(F.regexp_extract(data, head, 1)).alias("schema_name"),
+        fx.unquote_ident(F.regexp_extract(data, head, 2)).alias("table_name"),
+        F.regexp_extract(data, head, 3).alias("op"),
+        data.substr(F.length(F.regexp_extract(data, head, 0)) + 1, F.length(data)).alias("__body"),
     )
     if schema is not None:
         header = header.filter(F.col("schema_name") == schema)
@@ -68,7 +68,7 @@ def decode_changes(lines: DataFrame, schema: str | None = None, table: str | Non
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that are neither transaction markers nor decodable row changes, with a reason."""
     data = F.col("data")
-    return lines.filter(~data.rlike(fx.MARKER) & ~data.rlike(fx.CHANGE)).select(
+    return lines.filter(~data.rlike(fx.MARKER) & ~data.rlike(fx.CHANGE_HEAD)).select(
         "seq", "lsn", "xid", "data",
         F.when(data.rlike(fx.TRUNCATE), F.lit("truncate")).otherwise(F.lit("unparsed")).alias("reason"),
     )
@@ -186,7 +186,7 @@ def transaction_summary(lines: DataFrame) -> DataFrame:
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(data.rlike(fx.CHANGE)).alias("n_changes"),
+        F.count_if(data.rlike(fx.CHANGE_HEAD)).alias("n_changes"),
         F.bool_or(is_commit(data)).alias("committed"),
     )
 
