@@ -222,3 +222,13 @@ def test_log_batch_with_heavy_copies(spark):
     for offset, limit in ((None, 10), (None, 7), (4, 9), (40, 50)):
         expected = [r["seq"] for r in ref.log_batch(ref.distinct_lines(lines), offset, limit)]
         assert sorted(r.seq for r in ops.log_batch(log, offset, limit).collect()) == expected
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+@pytest.mark.parametrize("name", ["cdc_duplicate_lines", "cdc_transaction_summary", "cdc_change_summary", "cdc_decode_header", "cdc_rejects", "cdc_log_scan"])
+def test_matches_sql(spark, root_name, name):
+    from lakeingest.plans import reference_sql
+    from tests.compare import assert_same, duckdb_for
+
+    root = f"{data_root()}/{root_name}"
+    assert_same(getattr(cdc, name)(spark, root), duckdb_for(root), reference_sql(name))
