@@ -8,19 +8,12 @@ the textual ``lsn`` is carried through but never compared. Rows that share a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeingest.functions import cdc as fx
 
-DECODED_SCHEMA = (
-    "seq bigint, lsn string, xid bigint, schema_name string, table_name string, op string, "
-    "cols map<string,string>, old_key map<string,string>"
-)
-
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """One row per ``seq``; copies of a line are interchangeable, so any one is kept."""

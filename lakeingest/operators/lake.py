@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,9 +35,10 @@ def latest_entry(manifest: DataFrame, tie: str) -> DataFrame:
     object written many times stays cheap.
     """
     if tie == "min_job":
-        # Greatest written_at, then the smallest job text: max over (written_at, NOT job-order).
+        # Greatest written_at, then the smallest job text: min_by over (−written_at, job).
         ranked = manifest.select("object_name", "written_at", "size", "job")
-        best = F.min_by(F.struct("written_at", "size", "job"), F.struct((-F.unix_micros(F.col("written_at").cast("timestamp"))).alias("t"), "job")).alias("b")
+        order = F.struct((-F.unix_micros(F.col("written_at").cast("timestamp"))).alias("t"), "job")
+        best = F.min_by(F.struct("written_at", "size", "job"), order).alias("b")
         return ranked.groupBy("object_name").agg(best).select("object_name", "b.written_at", "b.size", "b.job")
     best = F.max(F.struct("written_at", "size", "job")).alias("b")
     return manifest.groupBy("object_name").agg(best).select("object_name", "b.written_at", "b.size", "b.job")

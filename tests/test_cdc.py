@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeingest.operators import cdc as ops
 from lakeingest.plans import cdc
