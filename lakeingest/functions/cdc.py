@@ -51,17 +51,36 @@ def decode_value(c: Column) -> Column:
     return F.when(c.startswith("'") & c.endswith("'") & (F.length(c) >= 2), inner).when(c == "null", F.lit(None)).otherwise(c)
 
 
+# Raw name of a double-quoted identifier at the start of a token.
+QUOTED_NAME = r"""^("(?:[^"]++|"")++")\["""
+
+
 def tokens(body: Column) -> Column:
     """The body's tokens as an array of ``(t, n, v)``: whole token, raw name and raw value.
 
-    Evaluate this once per line (in its own projection): it scans the body.
+    The body is scanned once by the token pattern; each token is then split
+    with plain string functions: the name ends at the first ``[`` (or at the
+    closing quote of a quoted name) and the value starts after the first
+    ``]:``, which closes the type. Evaluate this once per line (in its own
+    projection).
     """
-    pattern = F.lit(TOKEN)
-    return F.arrays_zip(
-        F.regexp_extract_all(body, pattern, 0).alias("t"),
-        F.regexp_extract_all(body, pattern, 1).alias("n"),
-        F.regexp_extract_all(body, pattern, 3).alias("v"),
-    )
+
+    def split(t: Column) -> Column:
+        marker = (t == "old-key:") | (t == "new-tuple:")
+        quoted = t.startswith('"')
+        qname = F.regexp_extract(t, QUOTED_NAME, 1)
+        # From the type on for a quoted name (its text may hold "]:"), else the whole token.
+        rest = F.when(quoted, t.substr(F.length(qname) + 2, F.length(t))).otherwise(t)
+        head = F.substring_index(rest, "]:", 1)
+        name = F.when(quoted, qname).otherwise(F.substring_index(head, "[", 1))
+        value = rest.substr(F.length(head) + 3, F.length(rest))
+        return F.struct(
+            t.alias("t"),
+            F.when(marker, F.lit("")).otherwise(name).alias("n"),
+            F.when(marker, F.lit("")).otherwise(value).alias("v"),
+        )
+
+    return F.transform(F.regexp_extract_all(body, F.lit(TOKEN), 0), split)
 
 
 def part_entries(toks: Column, part: str) -> Column:

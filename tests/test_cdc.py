@@ -231,3 +231,13 @@ def test_matches_sql(spark, root_name, name):
 
     root = f"{data_root()}/{root_name}"
     assert_same(getattr(cdc, name)(spark, root), duckdb_for(root), reference_sql(name))
+
+
+def test_quoted_names_may_hold_brackets(spark):
+    # Invented line with a quoted column name containing "]:" and "[".
+    line = 'table s.t: INSERT: "we]:ird[x"[text]:\'v]:1\' id[int]:2'
+    log = spark.createDataFrame([(1, "0/1", 1, line)], "seq bigint, lsn string, xid bigint, data string")
+    from lakeingest.operators import cdc as ops
+
+    (row,) = ops.decode_changes(log).collect()
+    assert row.cols == {"we]:ird[x": "v]:1", "id": "2"} == ref.decode(line)[3]
