@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeingest.session import path_exists
 from lakeingest.sources.jdbc import READ_DEFAULTS
 
 LOG_COLUMNS = ["seq", "lsn", "xid", "data"]
@@ -42,12 +43,7 @@ def capture_slot(spark: SparkSession, url: str, slot: str, log_path: str, stagin
     """
     peek_slot(spark, url, slot, limit, options).coalesce(1).write.mode("overwrite").parquet(staging_path)
     lines = spark.read.parquet(staging_path)
-    try:
-        last_seq = spark.read.parquet(log_path).agg(F.max("seq")).first()[0] or 0
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        last_seq = 0
+    last_seq = (spark.read.parquet(log_path).agg(F.max("seq")).first()[0] or 0) if path_exists(spark, log_path) else 0
     numbered = lines.coalesce(1).withColumn("seq", F.monotonically_increasing_id() + F.lit(last_seq + 1)).select(*LOG_COLUMNS)
     numbered.write.mode("append").parquet(log_path)
     stored = spark.read.parquet(staging_path)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from lakeingest.operators import cdc
 from lakeingest.operators.cdc_apply import apply_changes
 from lakeingest.plans.cdc import ENVELOPE_PREFIX, ENVELOPE_SCHEMA, KEY, TARGET_SCHEMA, TARGET_TABLE
+from lakeingest.session import path_exists
 from lakeingest.sources import lakecsv
 
 LOG_SCHEMA = "seq bigint, lsn string, xid bigint, data string"
@@ -41,12 +42,9 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+        if not path_exists(self.spark, self.path):
+            return None
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def get(self, batch_id: int):
         records = self._all()
@@ -100,6 +98,8 @@ def envelope_writer(spark: SparkSession, lake_root: str, state_dir: str, schema:
     log = BatchLog(spark, f"{state_dir.rstrip('/')}/batches")
 
     def landed_seqs():
+        if not path_exists(spark, area):
+            return spark.createDataFrame([], "seq bigint")
         return lakecsv.read_batches(spark, area, ENVELOPE_SCHEMA).select("seq")
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -170,14 +170,9 @@ class BucketedTable:
         self.manifest = f"{state}/manifest"
 
     def _current_versions(self, committed: list[int]) -> dict[int, int]:
-        if not committed:
+        if not committed or not path_exists(self.spark, self.manifest):
             return {}
-        try:
-            m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return {}
-            raise
+        m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
         rows = m.filter(F.col("batch_id").isin(committed)).groupBy("bucket").agg(F.max("version").alias("v")).collect()
         return {r.bucket: r.v for r in rows}
 
