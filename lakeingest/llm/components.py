@@ -1,0 +1,39 @@
+"""Connected components of a graph whose edges are a distributed table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .scratch import Scratch
+
+
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Return ``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
+
+    Alternates the large-star and small-star steps: every node hands its neighbours to the smallest
+    one among them, until each component is a star around its smallest node. The number of passes grows
+    with the logarithm of a component's diameter, and no node's neighbours are ever gathered in one place.
+    Null nodes and self-loops are ignored.
+    """
+    a, b = F.col("a"), F.col("b")
+    stars = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    before = None
+    while True:
+        stars = scratch.store(stars)
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before = state
+        both = stars.unionByName(stars.select(b.alias("a"), a.alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
+        large = both.join(least, "a").where(b > a).select(b.alias("a"), F.col("root").alias("b")).where(a != b).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("root"))
+        small = large.join(least, "a")
+        stars = (
+            small.where(b != F.col("root")).select(b.alias("a"), F.col("root").alias("b"))
+            .unionByName(least.select("a", F.col("root").alias("b")))
+            .distinct()
+        )

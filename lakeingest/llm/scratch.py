@@ -1,0 +1,24 @@
+"""Intermediate tables of one run, written to the cluster's shared folder so that lost executors cost no recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeingest.session import new_run_dir
+
+
+class Scratch:
+    """Writes tables to a fresh folder below ``spark.checkpoint.dir`` and reads them back.
+
+    The files belong to the returned results, which read them lazily, so they stay
+    until the folder ``runs/<name>-<id>`` is removed by whoever no longer needs the result.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.tables = spark, new_run_dir(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.path}/{self.tables:04d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
