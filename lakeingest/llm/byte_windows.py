@@ -28,9 +28,8 @@ class Windows:
     wherever they stand. Neighbouring windows mostly share theirs; such a stretch is one unit.
     """
 
-    def __init__(self, length: int, most: int = PIECE):
-        """``most``: the longest text expected, if short; it only saves preparing longer tables."""
-        most = min(PIECE, most) + length
+    def __init__(self, length: int):
+        most = PIECE + length
         self.length, self.gram = length, max(1, length // 8)
         self.power = _powers(_BASE, most)
         self.inverse = _powers(pow(_BASE, -1, 1 << 64), most)

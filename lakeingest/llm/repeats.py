@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrowtext import mix, texts
+from .arrowtext import mix, texts, utf8
 from .byte_windows import Windows
 from .scratch import Scratch
 
@@ -46,8 +45,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     asked = units.join(split, "anchor").groupBy("key", "size").agg(F.collect_list(F.struct("anchor", "units", "n", "start", "windows")).alias("asked"))
     once = long_texts.join(asked, ["key", "size"]).select("key", "size", "text", "asked")
     slices = scratch.store(once.mapInArrow(_slices(length), "key long, size int, anchor long, units long, n long, start int, bytes binary").dropDuplicates(["key", "size", "anchor", "start"]))
-    some = slices.where(F.col("units") <= GROUP_UNITS).groupBy("anchor").applyInPandas(_repeated_in_group(length), "key long, size int, start int, windows int")
-    many = slices.where(F.col("units") > GROUP_UNITS).mapInArrow(_single_windows(length), "key long, size int, n long, start int, windows int, string long")
+    some = slices.where(F.col("units") <= GROUP_UNITS).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _repeated_in_groups(length), "key long, size int, start int, windows int"
+    )
+    many = slices.where(F.col("units") > GROUP_UNITS).mapInArrow(_single_strings(length), "key long, size int, n long, start int, windows int, string long")
     again = many.groupBy("string").count().where("count > 1").select("string")
 
     ranges = (
@@ -61,10 +62,6 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(x, np.uint64).view(np.int64))
-
-
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and length of each run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]])))
@@ -124,40 +121,63 @@ def _slices(length: int):
     return cut
 
 
-def _own_hashes(windows: Windows, data: bytes) -> np.ndarray:
-    text = np.frombuffer(data, np.uint8)
-    return np.concatenate([windows.hashes(piece) for _, piece in windows.pieces(text)])
-
-
-def _repeated_in_group(length: int):
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Strings that several units of one anchor share, for the units that aren't repeated as a whole."""
-        windows = Windows(length, most=int(group["bytes"].map(len).max()))
-        each = [np.unique(_own_hashes(windows, b)) for b in group["bytes"]]
-        ordered = np.sort(np.concatenate(each))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        out = []
-        for row in group[group["n"] == 1].itertuples():
-            own = _own_hashes(windows, row.bytes)
-            at = np.searchsorted(twice, own)
-            start, size = _runs(twice[np.minimum(at, len(twice) - 1)] == own) if len(twice) else ((), ())
-            out += [(row.key, row.size, row.start + s, n) for s, n in zip(start, size)]
-        return pd.DataFrame(out, columns=["key", "size", "start", "windows"])
+def _strings(windows: Windows, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of a batch of slices: a hash of it and its anchor, the slice's row, and where it starts in the slice."""
+    data, at = utf8(batch.column("bytes"))
+    size = np.diff(at) - windows.length + 1
+    row = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    start = at[:-1][row] + place
+    hashes = np.zeros(len(row), np.uint64)
+    done = 0
+    for piece_at, piece in windows.pieces(data[at[0]:at[-1]]):  # hashed across slices; strings that leave theirs aren't asked for
+        upto = np.searchsorted(start, at[0] + piece_at + len(piece) - windows.length, "right")
+        hashes[done:upto] = windows.hashes(piece)[start[done:upto] - at[0] - piece_at]
+        done = upto
+    return mix(hashes ^ batch.column("anchor").to_numpy().view(np.uint64)[row]), row, place
+
+
+def _repeated_in_groups(length: int):
+    """For slices in the order of their anchors: the strings that several slices of an anchor share."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, held = Windows(length), []
+        for batch in batches:
+            anchor = batch.column("anchor").to_numpy()
+            last = int(np.flatnonzero(np.diff(anchor))[-1]) + 1 if len(anchor) and anchor[0] != anchor[-1] else 0
+            if last or held and len(anchor) and held[-1].column("anchor")[-1].as_py() != anchor[0]:  # all before the last anchor is complete
+                yield shared(windows, [*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield shared(windows, held)
+
+    def shared(windows: Windows, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        group = pa.Table.from_batches(parts).combine_chunks().to_batches()
+        if not group:
+            return parts[0].slice(0, 0).select(["key", "size", "start"]).append_column("windows", pa.array([], pa.int32()))
+        strings, row, place = _strings(windows, group[0])
+        again = _repeated(strings)
+        wanted = (again if again is not None else np.zeros(len(row), bool)) & (group[0].column("n").to_numpy() == 1)[row]
+        found = np.flatnonzero(wanted)
+        first = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (place[found] == 0))
+        at, size = found[first], np.diff(first, append=len(found))
+        own = group[0].select(["key", "size", "start"]).take(pa.array(row[at]))
+        start = pa.array((own.column("start").to_numpy() + place[at]).astype(np.int32))
+        return pa.RecordBatch.from_arrays([own.column("key"), own.column("size"), start, pa.array(size.astype(np.int32))], ["key", "size", "start", "windows"])
     return compare
 
 
-def _single_windows(length: int):
+def _single_strings(length: int):
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(length)
         for batch in batches:
-            for key, size, anchor, n, start, data in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2, 4, 5, 6))):
-                strings, first = np.unique(_own_hashes(windows, data), return_index=True)
-                many = len(strings)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * many, pa.int64()), pa.array([size] * many, pa.int32()), pa.array([n] * many, pa.int64()), pa.array((first + start).astype(np.int32)),
-                     pa.array([1] * many, pa.int32()), _signed(mix(strings ^ np.uint64(anchor & 0xFFFFFFFFFFFFFFFF)))],
-                    ["key", "size", "n", "start", "windows", "string"],
-                )
+            strings, row, place = _strings(windows, batch)
+            own = batch.select(["key", "size", "n", "start"]).take(pa.array(row))
+            start = pa.array((own.column("start").to_numpy() + place).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [own.column("key"), own.column("size"), own.column("n"), start, pa.array(np.ones(len(row), np.int32)), pa.array(strings.view(np.int64))],
+                ["key", "size", "n", "start", "windows", "string"],
+            )
     return single
 
 
