@@ -11,23 +11,23 @@ Exactly-once output rests on two rules:
   highest ``seq`` seen before it. A retried batch (same id) reads that
   record back, so it recomputes the same rows and overwrites the same
   output partition instead of adding a second copy.
-* A log is written in ``seq`` order, so a line at or below the high-water
-  mark is a replayed copy of a line already consumed. Such lines are
-  checked against what was already landed rather than trusted blindly.
+* Files may arrive in any order and lines more than once. A line at or below
+  the high-water mark is either a copy or late; it is looked up among what
+  other micro-batches have landed, and kept if it is new.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeingest.operators import cdc
 from lakeingest.operators.cdc_apply import apply_changes
 from lakeingest.plans.cdc import ENVELOPE_PREFIX, ENVELOPE_SCHEMA, KEY, TARGET_SCHEMA, TARGET_TABLE
-from lakeingest.session import path_exists
+from lakeingest.session import path_exists, shared_dir
 from lakeingest.sources import lakecsv
 
 LOG_SCHEMA = "seq bigint, lsn string, xid bigint, data string"
@@ -97,10 +97,11 @@ def envelope_writer(spark: SparkSession, lake_root: str, state_dir: str, schema:
     area = f"{lake_root.rstrip('/')}/raw/inc"
     log = BatchLog(spark, f"{state_dir.rstrip('/')}/batches")
 
-    def landed_seqs():
+    def landed_seqs(own: str) -> DataFrame:
+        """What other micro-batches have landed; a retried batch isn't compared with its own first output."""
         if not path_exists(spark, area):
             return spark.createDataFrame([], "seq bigint")
-        return lakecsv.read_batches(spark, area, ENVELOPE_SCHEMA).select("seq")
+        return lakecsv.read_batches(spark, area, ENVELOPE_SCHEMA).filter(F.col("batch") != own).select("seq")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         record = log.get(batch_id)
@@ -108,13 +109,13 @@ def envelope_writer(spark: SparkSession, lake_root: str, state_dir: str, schema:
             run_ts, hwm = _now(), log.high_water_before(batch_id)
         else:
             run_ts, hwm = record.run_ts, record.hwm_before
-        lines = _new_lines(batch, hwm, landed_seqs).cache()
+        prefix = f"{ENVELOPE_PREFIX}_{run_ts:%Y%m%d_%H%M%S}_{batch_id:06d}"
+        lines = _new_lines(batch, hwm, lambda: landed_seqs(prefix)).cache()
         try:
             top = lines.agg(F.max("seq")).first()[0]
             log.put(batch_id, run_ts, hwm, max(x for x in (hwm, top) if x is not None) if (hwm, top) != (None, None) else None)
             changes = cdc.decode_changes(lines, schema, table)
             env = cdc.envelope(changes, F.lit(run_ts))
-            prefix = f"{ENVELOPE_PREFIX}_{run_ts:%Y%m%d_%H%M%S}_{batch_id:06d}"
             if not env.isEmpty():
                 data, _ = lakecsv.batch_names(prefix, run_ts)
                 out = env.withColumns({"data": F.lit(data), "batch": F.lit(prefix)})
@@ -169,16 +170,16 @@ class BucketedTable:
         self.table = f"{state}/table"
         self.manifest = f"{state}/manifest"
 
-    def _current_versions(self, committed: list[int]) -> dict[int, int]:
-        if not committed or not path_exists(self.spark, self.manifest):
+    def _current_versions(self, before: int) -> dict[int, int]:
+        if not path_exists(self.spark, self.manifest):
             return {}
         m = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest)
-        rows = m.filter(F.col("batch_id").isin(committed)).groupBy("bucket").agg(F.max("version").alias("v")).collect()
+        rows = m.filter(F.col("batch_id") < before).groupBy("bucket").agg(F.max("version").alias("v")).collect()
         return {r.bucket: r.v for r in rows}
 
-    def rows(self, committed: list[int], only: list[int] | None = None) -> DataFrame:
-        """Current rows, optionally of the listed buckets only."""
-        versions = self._current_versions(committed)
+    def rows(self, before: int, only: list[int] | None = None) -> DataFrame:
+        """Rows as micro-batch ``before`` finds them, optionally of the listed buckets only."""
+        versions = self._current_versions(before)
         wanted = set(range(self.buckets)) if only is None else set(only)
         base = self.snapshot.filter(_bucket(self.key, self.buckets).isin(sorted(wanted - set(versions))))
         picked = {b: v for b, v in versions.items() if b in wanted}
@@ -195,13 +196,30 @@ class BucketedTable:
     def write(self, rows: DataFrame, batch_id: int, touched: list[int]) -> None:
         out = rows.withColumn("bucket", _bucket(self.key, self.buckets)).withColumn("version", F.lit(batch_id).cast("bigint"))
         (
-            out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            out.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "version").parquet(self.table)
         )
         marks = [(batch_id, b, batch_id) for b in touched]
         self.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.manifest}/batch={batch_id}")
 
 
+def _linked(keys: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+    """``keys`` and all keys joined with them by moves ``pair``, directly or over others."""
+    shared_dir(keys.sparkSession)
+    moves = moves.select(F.col("pair")[0].alias("a"), F.col("pair")[1].alias("b")).distinct()
+    both = moves.unionByName(moves.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    new = keys = keys.checkpoint()
+    while not new.isEmpty():
+        new = both.join(new, both["a"] == new[key], "left_semi").select(F.col("b").alias(key)).distinct().join(keys, key, "left_anti").checkpoint()
+        keys = keys.unionByName(new)
+    return keys
+
+
+def _touching(changes: DataFrame, keys: DataFrame, numbers: Column, key: str) -> DataFrame:
+    """Changes of any of ``keys``; both keys of a move are among them or neither is."""
+    return changes.withColumn("__k", F.coalesce(numbers[0], numbers[1])).join(keys.select(F.col(key).alias("__k")), "__k", "left_semi").drop("__k")
+
+
 def bucket_merger(spark: SparkSession, snapshot: DataFrame, state_dir: str, schema: str = TARGET_SCHEMA,
                   table: str = TARGET_TABLE, key: str = KEY, buckets: int = 64):
     """The micro-batch function of :func:`run_apply_stream`: ``(batch, batch_id) -> None``."""
@@ -209,36 +227,45 @@ def bucket_merger(spark: SparkSession, snapshot: DataFrame, state_dir: str, sche
     log = BatchLog(spark, f"{state}/batches")
     stored = BucketedTable(spark, snapshot, state, key, buckets)
 
-    def committed_before(batch_id: int) -> list[int]:
-        records = log._all()
-        if records is None:
-            return []
-        return [r.batch_id for r in records.filter(F.col("batch_id") < batch_id).select("batch_id").collect()]
+    changes_path = f"{state}/changes"
+    numbers = F.array(
+        F.try_element_at("cols", F.lit(key)).try_cast("bigint"), F.try_element_at("old_key", F.lit(key)).try_cast("bigint")
+    )
+
+    def history(before: int) -> DataFrame | None:
+        """Changes of earlier micro-batches."""
+        return spark.read.parquet(changes_path).filter(F.col("batch") < before).drop("batch") if before and path_exists(spark, changes_path) else None
+
+    def keys_of(changes: DataFrame) -> DataFrame:
+        return changes.select(F.explode(numbers).alias(key)).filter(F.col(key).isNotNull()).distinct()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.get(batch_id) is not None:
             return
-        hwm = log.high_water_before(batch_id)
+        hwm, past = log.high_water_before(batch_id), history(batch_id)
         lines = cdc.distinct_lines(batch)
-        if hwm is not None:
-            lines = lines.filter(F.col("seq") > hwm)
-        lines = lines.cache()
-        try:
-            top = lines.agg(F.max("seq")).first()[0]
-            changes = cdc.decode_changes(lines, schema, table).cache()
-            keys = changes.select(F.explode(F.array(
-                F.try_element_at("cols", F.lit(key)).try_cast("bigint"),
-                F.try_element_at("old_key", F.lit(key)).try_cast("bigint"),
-            )).alias(key)).filter(F.col(key).isNotNull())
-            touched = sorted(r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect())
-            if touched:
-                base = stored.rows(committed_before(batch_id), touched)
-                merged = apply_changes(base, changes, key).select(*snapshot.columns)
-                stored.write(merged, batch_id, touched)
-            changes.unpersist()
-            log.put(batch_id, _now(), hwm, max(x for x in (hwm, top) if x is not None) if (hwm, top) != (None, None) else None)
-        finally:
-            lines.unpersist()
+        changes = cdc.decode_changes(lines, schema, table)
+        if past is not None:
+            changes = changes.join(past.select("seq"), "seq", "left_anti")
+        changes.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        changes = spark.read.parquet(f"{changes_path}/batch={batch_id}")
+        keys = keys_of(changes)
+        in_order = past is None or hwm is None or changes.filter(F.col("seq") <= hwm).isEmpty()
+        if not in_order:  # late changes belong before some already applied: replay the keys they touch from the snapshot
+            changes = past.unionByName(changes)
+            keys = _linked(keys, changes.select(numbers.alias("pair")).filter("pair[0] <> pair[1]"), key)
+            changes = _touching(changes, keys, numbers, key)
+        touched = sorted(r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect())
+        if touched:
+            now = stored.rows(batch_id, touched)
+            if in_order:
+                merged = apply_changes(now, changes, key)
+            else:
+                replayed = apply_changes(snapshot.join(keys, key, "left_semi"), changes, key)
+                merged = now.join(keys, key, "left_anti").select(*snapshot.columns).unionByName(replayed.select(*snapshot.columns))
+            stored.write(merged.select(*snapshot.columns), batch_id, touched)
+        top = lines.agg(F.max("seq")).first()[0]
+        log.put(batch_id, _now(), hwm, max((x for x in (hwm, top) if x is not None), default=None))
 
     return merge
 
@@ -252,8 +279,9 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
     to those buckets' current rows and writes them as version ``k``; other
     buckets are not read or rewritten. A batch whose record exists already
     finished and is skipped on retry; a retry before the record rewrites
-    the same version folders. Parts are expected in seq order, so lines at
-    or below the high-water mark are copies.
+    the same version folders. Decoded changes are kept by micro-batch, so a
+    copy of a line is known as one, and a change that arrives after later
+    ones has its keys replayed from the snapshot in seq order.
     """
     state = state_dir.rstrip("/")
     query = (
@@ -269,6 +297,5 @@ def run_apply_stream(spark: SparkSession, source_dir: str, snapshot: DataFrame,
 def current_table(spark: SparkSession, snapshot: DataFrame, state_dir: str, key: str = KEY, buckets: int = 64) -> DataFrame:
     """The latest committed state of a table maintained by :func:`run_apply_stream`."""
     state = state_dir.rstrip("/")
-    records = BatchLog(spark, f"{state}/batches")._all()
-    committed = [] if records is None else [r.batch_id for r in records.select("batch_id").collect()]
-    return BucketedTable(spark, snapshot, state, key, buckets).rows(committed)
+    last = BatchLog(spark, f"{state}/batches").last_batch()
+    return BucketedTable(spark, snapshot, state, key, buckets).rows(0 if last is None else last + 1)

@@ -70,3 +70,28 @@ def test_file_stream_resumes_after_restart(spark, tmp_path):
     stream.run_change_stream(spark, source, lake, state)
     stream.run_change_stream(spark, source, lake, state)
     assert sorted(r.seq for r in stream.read_stream_envelopes(spark, lake).collect()) == [2, 3, 7, 8]
+
+
+def _expected(spark, snap):
+    changes = []
+    for seq, _, _, data in LINES:
+        d = ref.decode(data)
+        if d and d[:2] == ("db_loja", "cliente"):
+            changes.append((seq, d[2], d[3], d[4]))
+    types = {"cliente_id": "bigint", "nome": "string", "saldo": "decimal(12,2)", "criado_em": "timestamp"}
+    return ref.replay({r.cliente_id: r.asDict() for r in snap.collect()}, types, changes)
+
+
+def test_lines_may_arrive_in_any_order(spark, tmp_path):
+    snap = _snapshot(spark)
+    merge = stream.bucket_merger(spark, snap, str(tmp_path / "state"), buckets=4)
+    land = stream.envelope_writer(spark, str(tmp_path / "lake"), str(tmp_path / "state2"))
+    parts = [[LINES[7], LINES[0]], [LINES[6], LINES[3], LINES[7]], [LINES[1], LINES[8]], [LINES[2], LINES[4], LINES[5], LINES[6]]]
+    for i, part in enumerate(parts):
+        df = spark.createDataFrame(part, LOG)
+        for _ in range(2):  # every batch is tried twice
+            merge(df, i)
+            land(df, i)
+    got = {r.cliente_id: r.asDict() for r in stream.current_table(spark, snap, str(tmp_path / "state"), buckets=4).collect()}
+    assert got == _expected(spark, snap)
+    assert sorted(r.seq for r in stream.read_stream_envelopes(spark, str(tmp_path / "lake")).collect()) == [2, 3, 7, 8]
