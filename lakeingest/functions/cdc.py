@@ -29,8 +29,8 @@ CHANGE_HEAD = rf"^table ({IDENT})\.({IDENT}): (INSERT|UPDATE|DELETE): "
 TRUNCATE = rf"(?s)^table {IDENT}\.{IDENT}: TRUNCATE: "
 
 # A transaction marker, optionally followed by the transaction number.
-MARKER = r"^(?:BEGIN|COMMIT)(?: \d+)?$"
-COMMIT = r"^COMMIT(?: \d+)?$"
+MARKER = r"^(?:BEGIN|COMMIT)(?: \d+)?\z"
+COMMIT = r"^COMMIT(?: \d+)?\z"
 
 # One body token: a part marker, or name, [type] and value.
 TOKEN = r"""old-key:|new-tuple:|("(?:[^"]++|"")++"|[^\s\["]++)\[(.+?)\]:('(?:[^']++|'')*+'|\S++)"""

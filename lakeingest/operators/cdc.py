@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeingest.functions import cdc as fx
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """One row per ``seq``; copies of a line are interchangeable, so any one is kept."""
-    return log.dropDuplicates(["seq"])
+    """Each line once. Copies agree in every column, so grouping hashes whole rows and sorts none."""
+    return log.distinct()
 
 
 def decode_changes(lines: DataFrame, schema: str | None = None, table: str | None = None) -> DataFrame:
@@ -71,50 +71,35 @@ def is_commit(data: Column) -> Column:
     return data.rlike(fx.COMMIT)
 
 
-def _distinct_upto(after: DataFrame, hi: int) -> int:
-    return after.filter(F.col("seq") <= F.lit(hi)).agg(F.count_distinct("seq")).first()[0]
-
-
 def _nth_distinct_seq(after: DataFrame, n: int) -> tuple[int | None, int]:
     """The ``n``-th smallest distinct seq of ``after`` (or None and the count if fewer exist).
 
-    First a top-k of ``2n`` raw rows (a bounded heap per partition, no
-    shuffle). If copies of lines leave fewer than ``n`` distinct values there,
-    the cut is found by counting distinct seqs over seq ranges (filters
-    pushed into the scan) until a window holds at most ``4n`` of them, which
-    are then collected. No step brings more than ``4n`` values to the driver,
-    however many copies one line has.
+    Looks at the ``2n`` smallest raw values, and at four times as many while copies of lines leave too few distinct
+    ones. The values are ranked in a task; one row reaches the driver.
     """
-    taken = [r[0] for r in after.select("seq").orderBy("seq").limit(2 * n).collect()]
-    first = sorted(set(taken))
-    if len(first) >= n:
-        return first[n - 1], n
-    if len(taken) < 2 * n:
-        return None, len(first)
-    top = after.agg(F.max("seq")).first()[0]
-    below, count_below = first[-1], len(first)
-    step = max(first[-1] - first[0], 1)
+    rows = 2 * n
     while True:
-        upper = min(below + step, top)
-        count_upper = _distinct_upto(after, upper)
-        if count_upper >= n:
-            break
-        if upper >= top:
-            return None, count_upper
-        below, count_below, step = upper, count_upper, step * 2
-    while count_upper - count_below > 4 * n:
-        mid = (below + upper) // 2
-        c = _distinct_upto(after, mid)
-        if c >= n:
-            upper, count_upper = mid, c
-        else:
-            below, count_below = mid, c
-    window = [
-        r[0]
-        for r in after.filter((F.col("seq") > F.lit(below)) & (F.col("seq") <= F.lit(upper)))
-        .select("seq").distinct().orderBy("seq").collect()
-    ]
-    return window[n - count_below - 1], n
+        taken = after.select("seq").orderBy("seq").limit(rows).groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+        ranked = taken.withColumn("rank", F.row_number().over(Window.orderBy("seq")))
+        nth, found, read = ranked.agg(F.max(F.when(F.col("rank") == n, F.col("seq"))), F.count(F.lit(1)), F.sum("copies")).first()
+        if nth is not None:
+            return nth, n
+        if (read or 0) < rows:
+            return None, found
+        rows *= 4
+
+
+def _next_commit(after: DataFrame, cut: int, span: int) -> int | None:
+    """The first COMMIT at or after ``cut``, searched in growing seq ranges so that only lines near it are read."""
+    last = after.agg(F.max("seq")).first()[0]
+    lo = cut
+    while lo <= last:
+        near = after.filter((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(lo + span)) & is_commit(F.col("data")))
+        found = near.agg(F.min("seq")).first()[0]
+        if found is not None:
+            return found
+        lo, span = lo + span, span * 4
+    return None
 
 
 def batch_bounds(log: DataFrame, offset: int | None, limit: int) -> tuple[int | None, int | None, int]:
@@ -123,16 +108,14 @@ def batch_bounds(log: DataFrame, offset: int | None, limit: int) -> tuple[int |
     The batch takes the first ``limit`` distinct lines after ``offset`` in
     ``seq`` order and, if the last of them is not a COMMIT, extends through
     the next COMMIT (or to the end of the log) so a transaction is never split.
-    ``through`` is None when the batch runs to the end of the log. Only
-    bounded sets of seq numbers reach the driver (see ``_nth_distinct_seq``)
-    and every ``seq`` filter is pushed into the Parquet scan.
+    ``through`` is None when the batch runs to the end of the log. Every
+    ``seq`` filter is pushed into the Parquet scan.
     """
     after = log if offset is None else log.filter(F.col("seq") > F.lit(offset))
     cut, n = _nth_distinct_seq(after, limit)
     if cut is None:
         return offset, None, n
-    close = after.filter((F.col("seq") >= F.lit(cut)) & is_commit(F.col("data"))).agg(F.min("seq")).first()[0]
-    return offset, close, limit
+    return offset, _next_commit(after, cut, max(limit, 1000)), limit
 
 
 def log_batch(log: DataFrame, offset: int | None, limit: int) -> DataFrame:

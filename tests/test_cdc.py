@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeingest.operators import cdc as ops
+from lakeingest.operators.cdc_apply import apply_changes
 from lakeingest.plans import cdc
 from tests import cdc_bruteforce as ref
 from tests.conftest import data_root
@@ -241,3 +242,16 @@ def test_quoted_names_may_hold_brackets(spark):
 
     (row,) = ops.decode_changes(log).collect()
     assert row.cols == {"we]:ird[x": "v]:1", "id": "2"} == ref.decode(line)[3]
+
+
+def test_key_moves_may_form_long_chains(spark):
+    # Invented changes: one customer takes a new key again and again.
+    snap = spark.createDataFrame([(1, "Ana", "x")], "cliente_id bigint, nome string, cidade string")
+    steps = [(i, "UPDATE", {"cliente_id": str(i + 1), **({"cidade": "y"} if i == 3 else {})}, {"cliente_id": str(i)}) for i in range(1, 71)]
+    changes = spark.createDataFrame(steps, "seq bigint, op string, cols map<string,string>, old_key map<string,string>")
+    assert [tuple(r) for r in apply_changes(snap, changes, "cliente_id").collect()] == [(71, "Ana", "y")]
+
+
+def test_line_break_after_a_marker_is_a_reject(spark):
+    lines = spark.createDataFrame([(1, "0/1", 1, "COMMIT\n"), (2, "0/2", 1, "COMMIT 7")], "seq bigint, lsn string, xid bigint, data string")
+    assert [r.seq for r in ops.rejects(lines).collect()] == [1]
