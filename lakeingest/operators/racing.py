@@ -87,7 +87,7 @@ def gap_parts(v: Column, name: str) -> tuple[Column, Column]:
     """A gap field as ``(seconds, laps)``: a JSON number, or text ``+N LAP`` / ``+N LAPS``."""
     seconds = J.field(v, name, "double")
     text = J.field(v, name, "string")
-    laps = F.regexp_extract(text, r"^\+\s*(\d+)\s*LAPS?$", 1)
+    laps = F.regexp_extract(text, r"^\+(\d+) LAPS?\z", 1)
     return seconds, F.when(F.length(laps) > 0, laps.try_cast("int"))
 
 

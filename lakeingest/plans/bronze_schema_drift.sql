@@ -4,6 +4,6 @@ WITH k AS (
 u AS (SELECT endpoint, list(DISTINCT key) AS all_keys FROM k GROUP BY endpoint),
 r AS (SELECT endpoint, param_name, param_value, list(key) AS keys, count(*) AS n_keys FROM k GROUP BY ALL),
 n AS (SELECT endpoint, param_name, param_value, count(*) AS n_objects FROM racing_api_objects GROUP BY ALL)
-SELECT r.endpoint, r.param_name, r.param_value, n.n_objects, r.n_keys,
-       list_sort(list_filter(u.all_keys, lambda x: NOT list_contains(r.keys, x))) AS missing_keys
-FROM r JOIN u USING (endpoint) JOIN n USING (endpoint, param_name, param_value)
+SELECT endpoint, param_name, param_value, n.n_objects, coalesce(r.n_keys, 0) AS n_keys,
+       list_sort(list_filter(coalesce(u.all_keys, []), lambda x: NOT list_contains(coalesce(r.keys, []), x))) AS missing_keys
+FROM n LEFT JOIN r USING (endpoint, param_name, param_value) LEFT JOIN u USING (endpoint)

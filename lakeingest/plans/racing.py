@@ -89,7 +89,7 @@ def lap_speed_profile(spark: SparkSession, root: str, bucket_seconds: int = LAP_
         R.lap_table(api).select(*keys).dropna(subset=keys).filter(F.col("lap_duration") > 0).distinct()
     )
     start = F.unix_micros(F.col("date_start").cast("timestamp"))
-    end = start + (F.col("lap_duration") * 1_000_000).cast("bigint")
+    end = start + F.round(F.col("lap_duration") * 1_000_000).cast("bigint")
     width = bucket_seconds * 1_000_000
     lap_buckets = laps.withColumns({"__s": start, "__e": end}).select(
         *keys, "__s", "__e", F.explode(F.sequence(F.floor(F.col("__s") / width), F.floor((F.col("__e") - 1) / width))).alias("__b")
@@ -218,38 +218,18 @@ def telemetry_speed_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def telemetry_speed_quantiles(spark: SparkSession, root: str, accuracy: int = 10000, exact_below: int = 200) -> DataFrame:
-    """Approximate speed median, 90th and 99th percentile per driver and session.
+def telemetry_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile speed per driver and session: the value at the nearest rank.
 
-    Large groups use ``percentile_approx``, a mergeable sketch: each
-    partition summarises its rows and only sketches are shuffled, so a group
-    holding a large share of the data costs no more than a small one. The
-    sketch answers at rank ``ceil(p·n) − 1``, up to one rank away from the
-    interpolation position ``p·(n − 1)``, which matters only for small groups;
-    groups under ``exact_below`` samples therefore pick the value at the
-    nearest rank exactly, with a window over those (bounded) groups only.
+    Samples are counted per speed first, partially before the shuffle, so each group shrinks to its few hundred
+    distinct speeds; ranks then come from running counts over those.
     """
     keys = ["session_key", "driver_number"]
-    s = R.car_samples(_api(spark, root)).filter(F.col("speed").isNotNull()).select(*keys, "speed")
-    sizes = s.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    sized = s.join(sizes, keys)
-    probs = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-    big = (
-        sized.filter(F.col("n") >= exact_below)
-        .groupBy(*keys, "n")
-        .agg(F.percentile_approx("speed", list(probs.values()), accuracy).alias("q"))
-        .select(*keys, "n", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(probs)])
-    )
-    w = Window.partitionBy(*keys).orderBy("speed")
-    ranked = sized.filter(F.col("n") < exact_below).withColumn("__r", F.row_number().over(w) - 1)
-    small = ranked.groupBy(*keys, "n").agg(
-        *[
-            F.max(F.when(F.col("__r") == F.round(F.lit(p) * (F.col("n") - 1)), F.col("speed"))).cast("int").alias(name)
-            for name, p in probs.items()
-        ]
-    )
-    return big.unionByName(small)
+    counts = R.car_samples(_api(spark, root)).filter(F.col("speed").isNotNull()).groupBy(*keys, "speed").agg(F.count(F.lit(1)).alias("c"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns({"n": F.sum("c").over(group), "upto": F.sum("c").over(group.orderBy("speed"))})
+    at = lambda p: F.min(F.when(F.col("upto") > F.round(F.lit(p) * (F.col("n") - 1)), F.col("speed"))).cast("int")
+    return ranked.groupBy(*keys, "n").agg(at(0.5).alias("p50"), at(0.9).alias("p90"), at(0.99).alias("p99"))
 
 
 def drs_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -463,7 +443,11 @@ def bronze_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     union = seen.select("endpoint", "key").distinct().groupBy("endpoint").agg(F.collect_list("key").alias("all_keys"))
     per_req = seen.groupBy(*req).agg(F.collect_list("key").alias("keys"))
     sizes = api.groupBy(*req).agg(F.count(F.lit(1)).alias("n_objects"))
-    return per_req.join(union, "endpoint").join(sizes, req).select(
+    none = F.array().cast("array<string>")
+    whole = sizes.join(per_req, req, "left").join(union, "endpoint", "left").withColumns(
+        {c: F.coalesce(c, none) for c in ("keys", "all_keys")}  # requests whose objects are empty or not JSON have no keys
+    )
+    return whole.select(
         *req, "n_objects", F.size("keys").cast("bigint").alias("n_keys"),
         F.array_sort(F.array_except("all_keys", "keys")).alias("missing_keys"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeingest.functions.text import clean_text
 from lakeingest.operators import clean, quality, stats
+from lakeingest.session import new_run_dir
 from lakeingest.sources.tables import read_table
 
 CUSTOMERS = "loja_cliente"
@@ -164,9 +165,12 @@ def deduplicate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The customer table after merging the de-duplicated staging batches into it."""
-    target = read_table(spark, root, CUSTOMERS)
-    return clean.upsert(target, _latest_staging(spark, root), ["cliente_id"])
+    """Stage the customer batches, one row per customer, merge them into the customer table and read it back."""
+    run = new_run_dir(spark, "upsert")
+    _latest_staging(spark, root).write.parquet(f"{run}/staging")
+    merged = clean.upsert(read_table(spark, root, CUSTOMERS), spark.read.parquet(f"{run}/staging"), ["cliente_id"])
+    merged.write.parquet(f"{run}/customers")
+    return spark.read.parquet(f"{run}/customers")
 
 
 # --- orders ----------------------------------------------------------------

@@ -33,22 +33,37 @@ def peek_slot(spark: SparkSession, url: str, slot: str, limit: int, options: dic
     return _query(spark, url, sql, options)
 
 
+def advance_slot(spark: SparkSession, url: str, slot: str, lsn: str, options: dict | None = None) -> None:
+    """Acknowledge everything up to ``lsn``; a slot that is already there stays where it is."""
+    sql = (
+        f"SELECT (pg_replication_slot_advance(slot_name, '{lsn}'::pg_lsn)).end_lsn::text AS lsn FROM pg_replication_slots "
+        f"WHERE slot_name = '{slot}' AND confirmed_flush_lsn < '{lsn}'::pg_lsn"
+    )
+    _query(spark, url, sql, options).collect()
+
+
+def _last_line(spark: SparkSession, log_path: str):
+    """The stored line with the greatest ``seq``, or None."""
+    return spark.read.parquet(log_path).select("seq", "lsn").orderBy(F.desc("seq")).first() if path_exists(spark, log_path) else None
+
+
 def capture_slot(spark: SparkSession, url: str, slot: str, log_path: str, staging_path: str, limit: int = 1000,
                  options: dict | None = None) -> int:
     """Append the slot's next lines to the log table, then advance the slot; returns lines captured.
 
-    The peeked lines are written to ``staging_path`` first so that the same
-    lines are numbered, stored and acknowledged even if the slot receives
-    more changes meanwhile.
+    A run that stored its lines but failed before acknowledging them is completed first: the slot moves past the last
+    stored line, so no line is numbered twice. The peeked lines are written to ``staging_path`` first, so that the same
+    lines are numbered, stored and acknowledged even if the slot receives more changes meanwhile.
     """
+    last = _last_line(spark, log_path)
+    if last is not None:
+        advance_slot(spark, url, slot, last.lsn, options)
     peek_slot(spark, url, slot, limit, options).coalesce(1).write.mode("overwrite").parquet(staging_path)
     lines = spark.read.parquet(staging_path)
-    last_seq = (spark.read.parquet(log_path).agg(F.max("seq")).first()[0] or 0) if path_exists(spark, log_path) else 0
-    numbered = lines.coalesce(1).withColumn("seq", F.monotonically_increasing_id() + F.lit(last_seq + 1)).select(*LOG_COLUMNS)
-    numbered.write.mode("append").parquet(log_path)
-    stored = spark.read.parquet(staging_path)
-    n = stored.count()
+    n = lines.count()
     if n:
-        last_lsn = spark.read.parquet(log_path).filter(F.col("seq") == last_seq + n).first()["lsn"]
-        _query(spark, url, f"SELECT * FROM pg_replication_slot_advance('{slot}', '{last_lsn}'::pg_lsn)", options).collect()
+        first_seq = (last.seq if last is not None else 0) + 1
+        numbered = lines.coalesce(1).withColumn("seq", F.monotonically_increasing_id() + F.lit(first_seq)).select(*LOG_COLUMNS)
+        numbered.write.mode("append").parquet(log_path)
+        advance_slot(spark, url, slot, _last_line(spark, log_path).lsn, options)
     return n
