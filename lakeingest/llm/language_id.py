@@ -69,7 +69,7 @@ def _has_letter(text: np.ndarray) -> bool:
     return bool(_ASCII_LETTER[text[:256]].any() or _ASCII_LETTER[text].any() or any(map(str.isalpha, text.tobytes().decode("utf-8", "ignore"))))
 
 
-def train_language_model(labelled: DataFrame, per_language: int = 1500, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
+def train_language_model(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Fit centroids on ``labelled(doc_id, text, lang)``.
 
     Training is bounded: each language contributes the ``per_language`` documents with the smallest
@@ -80,8 +80,9 @@ def train_language_model(labelled: DataFrame, per_language: int = 1500, clusters
     """
     rows = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id").alias("h"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    cut = rows.select("lang", "h").withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("h").alias("last"))
-    sample = rows.join(cut, "lang").where("h <= last").select("lang", "text")
+    cut = rows.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("h").alias("last"))
+    # One row per language, like the model itself; so only the sample's texts are shuffled. An id counts once.
+    sample = rows.join(F.broadcast(cut), "lang").where("h <= last").dropDuplicates(["lang", "h"]).select("lang", "text")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(DIMS, np.int64), 0

@@ -96,7 +96,7 @@ def _packer(tokenizer: str, length: int, end_id: int, group_tokens: int):
     return pack
 
 
-def _small(batches: Iterator[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of at most ``most`` bytes of text, or single longer texts."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(1)).fill_null(0).to_numpy()

@@ -84,10 +84,12 @@ def _features(token: str) -> list[float]:
 def train_entity_field(docs: DataFrame, sample_docs: int = 2000, passes: int = 200) -> EntityField:
     """Learn the potentials by pseudo-likelihood, taking what the fixed patterns find as labels.
 
-    Training is bounded to ``sample_docs`` of the texts with a digit or ``@``: those with the smallest hash. Each token's label
+    Training is bounded to ``sample_docs`` of the texts with a digit or ``@``: those with the smallest hash, copies once. Each token's label
     is predicted from its features, its neighbours' labels and the labels of similar tokens.
     """
-    rows = docs.where(F.col("text").rlike("[0-9@]")).select("text").orderBy(F.xxhash64("text")).limit(sample_docs).collect()
+    hashed = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    rows = hashed.where(F.col("h") <= F.lit(last)).dropDuplicates(["h"]).orderBy("h").collect()
     x, y = [], []
     for row in rows:
         t = candidate_tokens(row.text, pattern_spans(row.text))

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words remembered by one Python worker; at this size the memory takes about 250 MB and starts anew.
-REMEMBER = 1_000_000
+#: Words remembered by one Python worker; beyond these, about 100 MB, it starts anew.
+REMEMBER = 400_000
 
 
 class WordTokenizer:
