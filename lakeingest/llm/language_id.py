@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrowtext import PIECE, texts
@@ -72,17 +72,16 @@ def _has_letter(text: np.ndarray) -> bool:
 def train_language_model(labelled: DataFrame, per_language: int = 1000, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Fit centroids on ``labelled(doc_id, text, lang)``.
 
-    Training is bounded: each language contributes the ``per_language`` documents with the smallest
-    hash of their id (all, if it has fewer), as whole texts. Each language's vectors are clustered on one
+    Training is bounded: each language contributes about ``per_language`` documents, drawn by a hash of
+    their id (all, if it has no more), as whole texts; an id counts once. Each language's vectors are clustered on one
     executor. What returns to the driver is ``clusters`` vectors per language. A text is believed when its
     similarity reaches ``slack`` times the lowest one seen in training for texts of its length.
     Rows without a language, id or text are left out; without any training row every prediction is ``und``.
     """
     rows = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id").alias("h"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    cut = rows.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= per_language).groupBy("lang").agg(F.max("h").alias("last"))
-    # One row per language, like the model itself; so only the sample's texts are shuffled. An id counts once.
-    sample = rows.join(F.broadcast(cut), "lang").where("h <= last").dropDuplicates(["lang", "h"]).select("lang", "text")
+    share = per_language / F.col("n")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language, like the model itself
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.col("h") / 2.0**64 + 0.5 < share).dropDuplicates(["lang", "h"]).select("lang", "text")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(DIMS, np.int64), 0
