@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Every source is dealt to so many lanes, each with its own running total, so no source is summed in one task.
-LANES = 256
+LANES = 4096
 
 
 def block_cycle(spark: SparkSession, weights: list[int]) -> DataFrame:
