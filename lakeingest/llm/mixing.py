@@ -59,10 +59,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], other: int = 1, blo
     shares = [w // gcd(*shares) for w in shares]
     total = sum(shares)
 
-    stream = F.coalesce(F.array_position(F.array(*(F.lit(n) for n in names)).cast("array<string>"), F.col("doc.source")) - 1, F.lit(-1)).cast("int")
-    key = F.xxhash64("doc.doc_id", "doc.source", "chars")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"))
-    rows = rows.withColumn("stream", F.when(stream < 0, len(names)).otherwise(stream)).withColumn("key", key).withColumn("lane", F.pmod("key", F.lit(LANES)).cast("int"))
+    stream = F.coalesce(F.array_position(F.array(*(F.lit(n) for n in names)).cast("array<string>"), F.col("source")) - 1, F.lit(-1)).cast("int")
+    chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    rows = docs.select(  # numbered names clash with none below, and columns that the caller drops are never shuffled
+        *(F.col(f"`{c}`").alias(f"doc{i}") for i, c in enumerate(docs.columns)),
+        chars.alias("chars"), F.when(stream < 0, len(names)).otherwise(stream).alias("stream"), F.xxhash64("doc_id", "source", chars).alias("key"),
+    ).withColumn("lane", F.pmod("key", F.lit(LANES)).cast("int"))
 
     lanes = rows.groupBy("stream", "lane").agg(F.sum("chars").alias("lane_chars"))  # at most LANES rows a stream
     in_order = Window.partitionBy("stream").orderBy("lane")
@@ -82,5 +84,5 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], other: int = 1, blo
     cycle = F.broadcast(block_cycle(docs.sparkSession, shares).withColumnRenamed("slot", "cycle_slot"))
     slot = F.floor(F.col("block") / weight) * total + F.col("cycle_slot")
     return placed.join(cycle, ["stream", "turn"]).select(
-        "doc.*", F.struct(slot.alias("slot"), "start", (slot < F.col("first_end")).alias("on_target")).alias("mix")
+        *(F.col(f"doc{i}").alias(c) for i, c in enumerate(docs.columns)), F.struct(slot.alias("slot"), "start", (slot < F.col("first_end")).alias("on_target")).alias("mix")
     )
