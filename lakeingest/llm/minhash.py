@@ -25,8 +25,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     Documents with the same set form a class, which goes on as one document, so thousands of copies
     cost as much as one. Signatures are cut into bands; the classes that share a band are compared with
     one of them, the star's centre, and a link is confirmed on the full shingle sets. Each further pass
-    takes other centres and compares only classes that aren't connected yet; it ends when a pass finds no
-    link. With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
+    takes other centres and compares only classes that aren't connected yet; it ends when two passes in a row
+    find no link. With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
 
     A text of fewer words is one shingle. Empty, blank and null texts have ``n_shingles`` 0 and are linked
     with nothing. Rows that share a ``doc_id`` count as one document; rows without one are never linked,
@@ -49,13 +49,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     links = scratch.store(  # an id that stands for several texts joins their classes
         linkable.join(several, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).distinct()
     )
-    labels, turn = None, 0
-    while True:
+    labels, turn, quiet = None, 0, 0
+    while quiet < 2:
         found = scratch.store(_linked(_star_pairs(shared, labels, turn, percent), members, words, percent))
         if turn and found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels = connected_components(links, scratch)
+            quiet += 1
+        else:
+            links, quiet = links.unionByName(found), 0
+            labels = connected_components(links, scratch)
         turn += 1
 
     named = classes.join(labels, classes.rep == labels.node, "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("component"))
