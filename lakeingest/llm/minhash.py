@@ -25,8 +25,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     Documents with the same set form a class, which goes on as one document, so thousands of copies
     cost as much as one. Signatures are cut into bands; the classes that share a band are compared with
     one of them, the star's centre, and a link is confirmed on the full shingle sets. Each further pass
-    takes other centres and compares only classes that aren't connected yet; it ends when a pass finds no
-    link. With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
+    takes other centres, chosen anew for every bucket, and compares only classes that aren't connected yet;
+    it ends when a pass finds no link. Two passes cover every pair in buckets of up to three classes. With
+    32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
 
     A text of fewer words is one shingle. Empty, blank and null texts have ``n_shingles`` 0 and are linked
     with nothing. Rows that share a ``doc_id`` count as one document; rows without one are never linked,
@@ -41,8 +42,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
         linkable.groupBy("set_a", "set_b").agg(F.min_by(F.struct("doc_id", "n", "bands"), "doc_id").alias("c"))
         .select(F.col("c.doc_id").alias("rep"), "c.n", F.explode("c.bands").alias("bucket"))
     )
-    crowded = bucketed.groupBy("bucket").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo < hi").select("bucket")
-    shared = scratch.store(bucketed.join(crowded, "bucket"))
+    crowded = bucketed.groupBy("bucket").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo < hi")
+    shared = scratch.store(bucketed.join(crowded.select("bucket", F.col("lo").alias("first")), "bucket"))
     members = scratch.store(docs.join(shared.select(F.col("rep").alias("doc_id")).distinct(), "doc_id"))
 
     several = linkable.groupBy("doc_id").agg(F.min("set_a").alias("lo"), F.max("set_a").alias("hi")).where("lo < hi").select("doc_id")
@@ -89,12 +90,17 @@ def _signatures(words: int, bands: int, rows: int):
 
 
 def _star_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's members with its centre of this turn, without pairs already connected or too unequal in size."""
+    """Pairs of a bucket's members with its centre of this turn, without pairs already connected or too unequal in size.
+
+    The first turn's centre has then met every member, so it takes no part in later ones.
+    """
+    if turn:
+        shared = shared.where("rep <> first")
     if labels is None:
         shared = shared.withColumn("component", F.col("rep"))
     else:
         shared = shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    order = F.xxhash64("rep", F.lit(turn)) if turn else F.col("rep")
+    order = F.xxhash64("rep", "bucket", F.lit(turn)) if turn else F.col("rep")
     centre = shared.groupBy("bucket").agg(
         F.min_by(F.struct("rep", "n", "component"), order).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")
     ).where("lo < hi").select("bucket", "c")

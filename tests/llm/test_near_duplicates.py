@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from lakeingest.llm.components import connected_components
-from lakeingest.llm.minhash import near_duplicates
+from lakeingest.llm.minhash import _star_pairs, near_duplicates
 from lakeingest.llm.scratch import Scratch
 from tests.llm.rows import DOCUMENTS, frame, sentence, words
 
@@ -58,6 +58,15 @@ def test_rows_without_id_or_with_the_same_id(spark):
     assert got == sorted([(None, None, True), (None, None, True), (4, 2, False), (9, 2, False), (9, 2, False), (2, 2, True)], key=str)
 
 
+def test_two_passes_compare_all_pairs_of_three(spark):
+    buckets = range(40)
+    shared = spark.createDataFrame([(3 * b + i, 10, b, 3 * b) for b in buckets for i in range(3)], "rep long, n long, bucket long, first long")
+    labels = spark.createDataFrame([], "node long, component long")
+    first, second = ({tuple(r) for r in _star_pairs(shared, known, turn, 75).collect()} for turn, known in enumerate([None, labels]))
+    assert first == {(3 * b, 3 * b + i) for b in buckets for i in (1, 2)}
+    assert second == {(3 * b + 1, 3 * b + 2) for b in buckets}
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
