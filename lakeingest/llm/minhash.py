@@ -25,8 +25,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     Documents with the same set form a class, which goes on as one document, so thousands of copies
     cost as much as one. Signatures are cut into bands; the classes that share a band are compared with
     one of them, the star's centre, and a link is confirmed on the full shingle sets. Each further pass
-    takes other centres and compares only classes that aren't connected yet; it ends when a pass finds no
-    link. With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
+    takes other centres and compares only classes that aren't connected yet, until a pass finds no
+    link. Classes of crowded buckets that are still apart are then compared wherever they share one of their
+    rarest shingles, which every similar pair does, so no pair that shares a bucket is left out.
+    With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
 
     A text of fewer words is one shingle. Empty, blank and null texts have ``n_shingles`` 0 and are linked
     with nothing. Rows that share a ``doc_id`` count as one document; rows without one are never linked,
@@ -57,6 +59,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
         links = links.unionByName(found)
         labels = connected_components(links, scratch)
         turn += 1
+    rest = scratch.store(_linked(_rare_pairs(_apart(shared, labels), members, scratch, words, percent), members, words, percent))
+    if not rest.isEmpty():
+        labels = connected_components(links.unionByName(rest), scratch)
 
     named = classes.join(labels, classes.rep == labels.node, "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("component"))
     whole = signed.join(named, ["set_a", "set_b"], "left")
@@ -90,10 +95,7 @@ def _signatures(words: int, bands: int, rows: int):
 
 def _star_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Pairs of a bucket's members with its centre of this turn, without pairs already connected or too unequal in size."""
-    if labels is None:
-        shared = shared.withColumn("component", F.col("rep"))
-    else:
-        shared = shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    shared = shared.withColumn("component", F.col("rep")) if labels is None else _labelled(shared, labels)
     order = F.xxhash64("rep", F.lit(turn)) if turn else F.col("rep")
     centre = shared.groupBy("bucket").agg(
         F.min_by(F.struct("rep", "n", "component"), order).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")
@@ -102,6 +104,51 @@ def _star_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent:
     return shared.join(centre, "bucket").where(near).select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
 
 
+def _labelled(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    return classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+
+
+def _apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(rep, component)`` of classes in buckets of three or more that aren't all connected; in a bucket of two, both have met."""
+    shared = _labelled(shared, labels)
+    crowded = shared.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return shared.join(crowded.where("size > 2 AND lo < hi").select("bucket"), "bucket").select("rep", "component").distinct()
+
+
+def _rare_pairs(apart: DataFrame, members: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
+    """All unconnected pairs that can be similar, found by their rarest common shingle.
+
+    With each set in the same order, rarest first, two similar sets have so many shingles in common that the first of
+    these stands near the start of both: at least ``percent / (100 + percent)`` of both sizes together must follow in each.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(texts(batch.column(1))):
+                found = shingle_set(text, words)
+                same = [np.full(len(found), x) for x in (len(found), found.sum(dtype=np.uint64).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.zeros(len(found), np.int64) + row)), *map(pa.array, same), pa.array(found.view(np.int64))],
+                    ["rep", "n", "set_a", "shingle"],
+                )
+
+    chosen = members.join(apart.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "text")
+    shingles = scratch.store(chosen.mapInArrow(spread, "rep long, n long, set_a long, shingle long"))
+    common = shingles.groupBy("shingle").count().where("count > 1")
+    ordered = shingles.join(common, "shingle").groupBy("rep", "n", "set_a").agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("common"))
+    alone = F.col("n") - F.size("common")  # shingles that no other set has come first
+    start = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
+    first = ordered.select("rep", "n", alone.alias("alone"), F.slice("common", 1, F.greatest(start, F.lit(0)).cast("int")).alias("common"))
+    first = scratch.store(
+        first.select("rep", "n", "alone", F.posexplode("common").alias("at", "c")).join(apart, "rep")
+        .select("rep", "component", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), F.col("c.shingle").alias("shingle"))
+    )
+    # The smaller set of a pair has its first common shingle nearer to the start, where few sets meet.
+    small = first.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("s")
+    enough = (100 + percent) * F.least("s.left", "l.left") >= percent * (F.col("s.n") + F.col("l.n"))
+    meet = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component")) & (F.col("s.n") <= F.col("l.n")) & enough
+    return small.join(first.alias("l"), meet).select(F.least("s.rep", "l.rep").alias("a"), F.greatest("s.rep", "l.rep").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from lakeingest.llm.components import connected_components
@@ -50,6 +51,26 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(map(tuple, got)) == brute_force(list(enumerate(texts)))
 
 
+def test_pairs_inside_a_family_of_looser_copies(spark):
+    """Texts of one template are about 70 % alike, so they share buckets; only every eighth has a partner above 75 %."""
+    rng, base, texts = random.Random(4), sentence(7, 400).split(), []
+
+    def changed(source, count):
+        out = list(source)
+        for at in rng.sample(range(len(out) // 6), count):
+            out[at * 6 + 3] = f"w{rng.random()}"
+        return out
+
+    for i in range(320):
+        texts.append(changed(base, 8))
+        if i % 8 == 0:
+            texts.append(changed(texts[-1], 10))
+    texts = [" ".join(t) for t in texts]
+    want = brute_force(list(enumerate(texts)))
+    assert 20 <= sum(not kept for *_, kept in want) <= 80
+    assert sorted(map(tuple, near_duplicates(frame(spark, texts)).collect())) == want
+
+
 def test_rows_without_id_or_with_the_same_id(spark):
     text = sentence(5, 40)
     rows = [(None, text), (4, text), (9, text), (9, sentence(6, 40)), (2, sentence(6, 40)), (None, None)]
