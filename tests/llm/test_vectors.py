@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeingest.llm.top_search import top_matches
@@ -51,6 +52,18 @@ def test_links_equal_all_pairs(spark, leaf_rows, sample_rows):
     assert (got[5006].n_links, got[5007].component_id) == (1, 5006)
 
 
+def test_links_inside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([rng.standard_normal(64) + 0.2 * rng.standard_normal((12_000, 64)), rng.standard_normal((3000, 64))]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.93).sum(axis=1) - 1 for i in range(0, len(unit), 1000)])
+    df = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "label": pa.array([1] * len(vectors), pa.int32())}))
+    got = forest_neighbors(df).toPandas().set_index("vec_id").sort_index()
+    assert linked[:12_000].min() > 8000
+    assert abs(got["n_links"].sum() - linked.sum()) <= 0.001 * linked.sum()
+    assert (got["component_id"][:12_000] == 0).all() and got["kept"][12_000:].all()
+
+
 def test_best_matches_equal_all_scores(spark):
     vectors = np.round(clustered(700), 1)
     df = table(spark, vectors, [0] * 700)
