@@ -94,15 +94,29 @@ def _one_line(text: str) -> str:
 
 
 def outside(page: Page) -> tuple[list[bool], bool]:
-    """For each element whether it stands wholly outside the article, and whether the page marks one (``article``, ``main``)."""
+    """For each element whether it stands wholly outside the article, and whether the page marks one.
+
+    One ``article`` or ``main`` element must hold half of the page's text or more: smaller ones are teasers beside the article.
+    """
     n = len(page.tags)
     inside = [t in ("article", "main") for t in page.tags]
-    marked = any(inside)
+    elements = [i for i, x in enumerate(inside) if x]
     for i in range(1, n):
         inside[i] |= inside[page.parents[i]]
     for i in range(n - 1, 0, -1):
         if inside[i]:
             inside[page.parents[i]] = True
+    aside, size = [False] * n, [0] * n
+    for i in range(1, n):
+        named = not inside[i] and not ASIDE_NAMES.isdisjoint(_WORD.findall(page.names[i]))
+        aside[i] = aside[page.parents[i]] or page.tags[i] in ASIDE or named
+    for node, _, text in page.runs:
+        size[node] += 0 if aside[node] else len(_one_line(text))
+    for i in range(n - 1, 0, -1):
+        size[page.parents[i]] += size[i]
+    marked = any(2 * size[i] >= size[0] for i in elements)
+    if not marked:
+        inside = [False] * n
     return [not x and i > 0 and page.tags[i] != "body" for i, x in enumerate(inside)], marked
 
 
@@ -151,26 +165,30 @@ def main_text(page: Page, template: set[int]) -> str:
     return "\n".join(filter(None, (_one_line("".join(b)) for b in blocks.values())))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
     """Main text of every row of ``pages(page_id, url, html)``: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Subtrees outside the article are hashed and counted per host; those on ``min_pages`` or more pages of the host are its
-    template and are deleted, together with elements that HTML or their class names mark as menus, headers, footers, sidebars,
+    Subtrees outside the article are hashed and counted per host; those on ``min_pages`` or more pages of the host, and on
+    ``min_share`` of them, are its template and are deleted, together with elements that HTML or their class names mark as menus, headers, footers, sidebars,
     notices, adverts, forms or comments. What is left is decoded, white space in each block becomes one space, and blocks are
     joined by line feeds. Only hashes are counted, and each page gets back those of its own that recur, so a host of any
-    size is spread over all tasks. Null and empty pages have an empty text; repeated rows count as one page.
+    size is spread over all tasks. Null and empty pages have an empty text; pages of a host with the same text count as one.
     """
     pages = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, bodies = [], [], []
             for row, source in enumerate(batch.column(2)):
-                own = set(template_candidates(parse(source.as_py() or "")).values())
+                page = parse(source.as_py() or "")
+                own = {None, *template_candidates(page).values()}  # None counts the page itself
                 rows += [row] * len(own)
                 found += own
+                bodies += [xxh64_intdigest(_one_line(" ".join(text for _, _, text in page.runs))) - (1 << 63)] * len(own)
             rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found, pa.int64())], ["page", "host", "subtree"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(bodies, pa.int64()), pa.array(found, pa.int64())], ["page", "host", "body", "subtree"]
+            )
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,8 +198,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             )
 
     scratch = Scratch(pages.sparkSession, "main-text")
-    subtrees = scratch.store(pages.select("page", url_parts(F.col("url"))[0].alias("host"), "html").mapInArrow(hashed, "page long, host string, subtree long").distinct())
-    recurring = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count")
+    subtrees = scratch.store(pages.select("page", url_parts(F.col("url"))[0].alias("host"), "html").mapInArrow(hashed, "page long, host string, body long, subtree long").distinct())
+    counts = subtrees.select("host", "subtree", "body").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    hosts = counts.where("subtree IS NULL").select("host", F.col("count").alias("pages"))
+    recurring = counts.where("subtree IS NOT NULL").join(hosts, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "subtree")
     template = subtrees.join(recurring, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("template"))
     return pages.join(template, "page", "left").select("page_id", "url", "html", "template").mapInArrow(
         extracted, "page_id long, url string, text string, n_chars long"

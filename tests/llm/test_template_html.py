@@ -38,5 +38,19 @@ def test_changing_adverts_beside_a_marked_article_are_removed(spark):
     assert {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()} == {i: sentence(i + 90, 20) for i in range(6)}
 
 
+def test_articles_that_recur_in_part_are_kept(spark):
+    def teasers(i):
+        return f"<div><article>{sentence(i, 3)}</article><article>{sentence(i + 500, 3)}</article></div><div><p>{sentence(i + 90, 30)}</p></div>"
+
+    copied, quote = f"<div><p>{sentence(1, 30)}</p></div>", sentence(2, 12)
+    rows = [(i, f"http://copies.org/{i}", copied, "x", 1) for i in range(6)]
+    rows += [(100 + i, f"http://large.org/{i}", f"<div><p>{sentence(i + 10, 9)}</p>{f'<p>{quote}</p>' if i < 6 else ''}</div>", "x", 1) for i in range(80)]
+    rows += [(200 + i, f"http://cards.org/{i}", teasers(i), "x", 1) for i in range(6)]
+    text = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(text[i] == sentence(1, 30) for i in range(6))
+    assert all(text[100 + i].endswith(quote) for i in range(6))
+    assert all(sentence(i + 90, 30) in text[200 + i] for i in range(6))
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).collect() == []
