@@ -25,6 +25,8 @@ _BYTE = _odd(256)  # a random value per byte; A-Z share those of a-z, white spac
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _BYTE[SPACE] = 0
 _LOW, _HIGH = _odd(4096), _odd(4096)  # position factors: one for the low, one for the high bits
+_CASED = _BYTE.copy()  # the same byte values, but A-Z have their own
+_CASED[ord("A"):ord("Z") + 1] = np.random.Generator(np.random.PCG64(26)).integers(0, 1 << 63, 26, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -46,8 +48,8 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), at.astype(np.int64)
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """One hash per white-space separated word of one text, in order, ignoring the case of A-Z."""
+def word_hashes(text: np.ndarray, cased: bool = False) -> np.ndarray:
+    """One hash per white-space separated word of one text, in order, ignoring the case of A-Z unless ``cased``."""
     out, lo = [], 0
     while lo < len(text):
         hi = min(len(text), lo + PIECE)
@@ -58,12 +60,12 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
                 gap = np.flatnonzero(SPACE[more]) + (hi - lo)
                 hi = min(len(text), hi + PIECE)
             hi = lo + int(gap[-1]) + 1 if len(gap) else len(text)
-        out.append(_hash_piece(text[lo:hi]))
+        out.append(_hash_piece(text[lo:hi], _CASED if cased else _BYTE))
         lo = hi
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _hash_piece(text: np.ndarray) -> np.ndarray:
+def _hash_piece(text: np.ndarray, values: np.ndarray) -> np.ndarray:
     inside = ~SPACE[text]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -73,7 +75,7 @@ def _hash_piece(text: np.ndarray) -> np.ndarray:
     text = text[starts[0]:]
     starts = starts - starts[0]
     place = np.arange(len(text)) - np.repeat(starts, np.diff(starts, append=len(text)))
-    value = _BYTE[text] * _LOW[place & 4095]
+    value = values[text] * _LOW[place & 4095]
     if place.max() >= 4096:
         value *= _HIGH[(place >> 12) & 4095]
     return mix(np.add.reduceat(value, starts))

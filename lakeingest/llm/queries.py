@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeingest.sources.tables import read_table
 
+from .host_rules import filter_by_host
 from .language_id import identify_language, train_language_model
 from .minhash import near_duplicates
 from .mixing import mix_sources
@@ -91,3 +92,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once in the corpus."""
     cut = remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document's words and lines, and whether it and its source are good enough to keep."""
+    judged = filter_by_host(read_table(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
