@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,3 +54,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+class Scratch:
+    """Intermediate tables of one run, in a fresh folder below ``spark.checkpoint.dir``, so that lost executors cost no recomputation.
+
+    The files belong to the returned results, which read them lazily, so they stay
+    until the folder ``runs/<name>-<id>`` is removed by whoever no longer needs the result.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path, self.tables = spark, new_run_dir(spark, name), 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.path}/{self.tables:04d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
