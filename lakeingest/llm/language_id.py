@@ -127,9 +127,10 @@ def spherical_means(vectors: np.ndarray, clusters: int, passes: int = 12) -> np.
     return centres
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
     """Add to each row of ``docs`` the struct ``language(lang_pred, score, accepted)``, from its whole text alone.
 
+    ``column`` gives it another name; a column of that name is replaced.
     ``und`` with score 0 stands for texts that are null, empty or without a letter; these are never accepted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -139,4 +140,4 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         found = [shared.value.predict(t) for t in texts(pa.array(column, pa.large_string(), from_pandas=True))]
         return pd.DataFrame(found, columns=["lang_pred", "score", "accepted"])
 
-    return docs.withColumn("language", predict("text"))
+    return docs.withColumn(column, predict("text"))

@@ -9,11 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeingest.operators.components import connected_components, joined_stars
+from lakeingest.session import Scratch
+
 from .arrowtext import mix, texts
-from .components import connected_components
-from .scratch import Scratch
 from .shingles import OnePermutation, shingle_set, similar
 
+#: Members of a star whose texts go to one task together, and classes and shingles in one side of a block.
+STAR, BLOCK, BLOCK_SHINGLES = 512, 1024, 1 << 22
+
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: int = 32, rows: int = 4) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` % or more.
@@ -24,11 +28,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
 
     Documents with the same set form a class, which goes on as one document, so thousands of copies
     cost as much as one. Signatures are cut into bands; the classes that share a band are compared with
-    one of them, the star's centre, and a link is confirmed on the full shingle sets. Each further pass
-    takes other centres and compares only classes that aren't connected yet, until a pass finds no
-    link. Classes of crowded buckets that are still apart are then compared wherever they share one of their
-    rarest shingles, which every similar pair does, so no pair that shares a bucket is left out.
-    With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
+    one of them, the star's centre, and a link is confirmed on the full shingle sets. Where a bucket's classes
+    are still apart after that, all of them are compared, in blocks that a task can hold, so no pair
+    that shares a bucket is left out. With 32 bands of 4 rows, a pair at exactly 75 % shares no bucket once in 190,000 cases.
 
     A text of fewer words is one shingle. Empty, blank and null texts have ``n_shingles`` 0 and are linked
     with nothing. Rows that share a ``doc_id`` count as one document; rows without one are never linked,
@@ -51,17 +53,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     links = scratch.store(  # an id that stands for several texts joins their classes
         linkable.join(several, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).distinct()
     )
-    labels, turn = None, 0
-    while True:
-        found = scratch.store(_linked(_star_pairs(shared, labels, turn, percent), members, words, percent))
-        if turn and found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels = connected_components(links, scratch)
-        turn += 1
-    rest = scratch.store(_linked(_rare_pairs(_apart(shared, labels), members, scratch, words, percent), members, words, percent))
+    links = links.unionByName(_star_links(shared, members, words, percent))
+    labels = connected_components(links, scratch)
+    rest = scratch.store(_block_links(_apart(shared, labels), members, words, percent))
     if not rest.isEmpty():
-        labels = connected_components(links.unionByName(rest), scratch)
+        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest), scratch)
 
     named = classes.join(labels, classes.rep == labels.node, "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("component"))
     whole = signed.join(named, ["set_a", "set_b"], "left")
@@ -93,78 +89,93 @@ def _signatures(words: int, bands: int, rows: int):
     return sign
 
 
-def _star_pairs(shared: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's members with its centre of this turn, without pairs already connected or too unequal in size."""
-    shared = shared.withColumn("component", F.col("rep")) if labels is None else _labelled(shared, labels)
-    order = F.xxhash64("rep", F.lit(turn)) if turn else F.col("rep")
-    centre = shared.groupBy("bucket").agg(
-        F.min_by(F.struct("rep", "n", "component"), order).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")
-    ).where("lo < hi").select("bucket", "c")
-    near = (F.col("component") != F.col("c.component")) & (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n"))
-    return shared.join(centre, "bucket").where(near).select(F.least("rep", "c.rep").alias("a"), F.greatest("rep", "c.rep").alias("b")).distinct()
+def _star_links(shared: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of the classes in each bucket to its centre, the class with the smallest id."""
+    centre = shared.groupBy("bucket").agg(F.min(F.struct("rep", "n")).alias("c"))
+    close = (F.col("rep") != F.col("c.rep")) & (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n"))
+    pairs = shared.join(centre, "bucket").where(close).select(F.col("c.rep").alias("centre"), F.col("rep").alias("doc_id")).distinct()
+    lanes = pairs.groupBy("centre").agg(F.ceil(F.count("*") / STAR).alias("lanes"))  # a centre of very many members goes to several tasks
+    pairs = pairs.join(lanes, "centre").select("centre", F.pmod(F.xxhash64("doc_id"), "lanes").alias("lane"), "doc_id")
+    centres = pairs.select("centre", "lane", F.col("centre").alias("doc_id")).distinct()
+    lined_up = (
+        centres.withColumn("member", F.lit(False)).unionByName(pairs.withColumn("member", F.lit(True)))
+        .join(members, "doc_id").select("centre", "lane", "member", "doc_id", "text")
+        .repartition("centre", "lane").sortWithinPartitions("centre", "lane", "member")
+    )
 
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        star, sets = None, []  # a centre comes before its members; it has several texts if its id stands for several
+        for batch in batches:
+            keep = []
+            for key, lane, member, text in zip(*(batch.column(i).to_pylist() for i in range(3)), texts(batch.column(4))):
+                if (key, lane) != star:
+                    star, sets = (key, lane), []
+                found = shingle_set(text, words)
+                if not member:
+                    sets.append(found)
+                keep.append(member and any(similar(found, s, percent) for s in sets))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-def _labelled(classes: DataFrame, labels: DataFrame) -> DataFrame:
-    return classes.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    return lined_up.mapInArrow(confirm, "a long, b long")
 
 
 def _apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(rep, component)`` of classes in buckets of three or more that aren't all connected; in a bucket of two, both have met."""
-    shared = _labelled(shared, labels)
-    crowded = shared.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    return shared.join(crowded.where("size > 2 AND lo < hi").select("bucket"), "bucket").select("rep", "component").distinct()
+    """``(bucket, rep, n, component)`` of the buckets whose classes aren't all connected; of buckets with the same classes, one.
 
+    In a bucket of two, both have met.
+    """
+    shared = shared.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    whole = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("rep")).alias("x"), F.bit_xor(F.xxhash64("rep", F.lit(1))).alias("y"))
+    buckets = shared.groupBy("bucket").agg(whole.alias("classes"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    once = buckets.where("classes.size > 2 AND lo < hi").groupBy("classes").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return shared.join(once, "bucket").select("bucket", "rep", "n", "component")
 
-def _rare_pairs(apart: DataFrame, members: DataFrame, scratch: Scratch, words: int, percent: int) -> DataFrame:
-    """All unconnected pairs that can be similar, found by their rarest common shingle.
 
-    With each set in the same order, rarest first, two similar sets have so many shingles in common that the first of
-    these stands near the start of both: at least ``percent / (100 + percent)`` of both sizes together must follow in each.
+def _block_links(apart: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between all classes of a bucket that aren't connected yet.
+
+    Large buckets are dealt into slices, and each two slices meet in a task, which returns only as many links as connect what it found.
     """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in enumerate(texts(batch.column(1))):
-                found = shingle_set(text, words)
-                same = [np.full(len(found), x) for x in (len(found), found.sum(dtype=np.uint64).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.zeros(len(found), np.int64) + row)), *map(pa.array, same), pa.array(found.view(np.int64))],
-                    ["rep", "n", "set_a", "shingle"],
-                )
-
-    chosen = members.join(apart.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "text")
-    shingles = scratch.store(chosen.mapInArrow(spread, "rep long, n long, set_a long, shingle long"))
-    common = shingles.groupBy("shingle").count().where("count > 1")
-    ordered = shingles.join(common, "shingle").groupBy("rep", "n", "set_a").agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("common"))
-    alone = F.col("n") - F.size("common")  # shingles that no other set has come first
-    start = F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone
-    first = ordered.select("rep", "n", alone.alias("alone"), F.slice("common", 1, F.greatest(start, F.lit(0)).cast("int")).alias("common"))
-    first = scratch.store(
-        first.select("rep", "n", "alone", F.posexplode("common").alias("at", "c")).join(apart, "rep")
-        .select("rep", "component", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left"), F.col("c.shingle").alias("shingle"))
+    sizes = apart.groupBy("bucket").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("slices"))
+    cells = (
+        apart.join(sizes, "bucket").withColumn("slice", F.pmod(F.xxhash64("rep"), "slices"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("bucket", F.least("slice", "with").alias("one"), F.greatest("slice", "with").alias("other"), "slice", F.col("rep").alias("doc_id"), "component")
     )
-    # The smaller set of a pair has its first common shingle nearer to the start, where few sets meet.
-    small = first.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("s")
-    enough = (100 + percent) * F.least("s.left", "l.left") >= percent * (F.col("s.n") + F.col("l.n"))
-    meet = (F.col("s.shingle") == F.col("l.shingle")) & (F.col("s.component") != F.col("l.component")) & (F.col("s.n") <= F.col("l.n")) & enough
-    return small.join(first.alias("l"), meet).select(F.least("s.rep", "l.rep").alias("a"), F.greatest("s.rep", "l.rep").alias("b")).distinct()
-
 
-def _linked(pairs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: dict[int, tuple[int, np.ndarray]] = {}  # a star's centre comes many times in a row
-        for batch in batches:
-            ids = [batch.column(0).to_pylist(), batch.column(1).to_pylist()]
-            keep = []
-            for row, pair in enumerate(zip(texts(batch.column(2)), texts(batch.column(3)))):
-                sets = []
-                for side, text in enumerate(pair):
-                    key = (ids[side][row], len(text))
-                    if last.get(side, (None, None))[0] != key:
-                        last[side] = (key, shingle_set(text, words))
-                    sets.append(last[side][1])
-                keep.append(similar(*sets, percent))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    one, other = (members.select(F.col("doc_id").alias(key), F.col("text").alias(f"text_{key}")) for key in "ab")
-    return pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long").distinct()
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, component, slices = (cell[name].to_numpy() for name in ("doc_id", "component", "slice"))
+        sets = [shingle_set(text, words) for text in texts(cell["text"])]
+        names, place, count = np.unique(component, return_inverse=True, return_counts=True)
+        rows = np.flatnonzero(place != count.argmax())  # the largest component needs no comparison within itself
+        both, n = common_counts(sets, rows), np.array([len(s) for s in sets])
+        near = (100 * both >= percent * (n[rows, None] + n - both)) & (component[rows, None] != component)
+        if cell["one"][0] != cell["other"][0]:
+            near &= slices[rows, None] != slices
+        i, j = np.nonzero(near)
+        a, b = joined_stars(ids[rows[i]], ids[j])
+        return pa.table({"a": a, "b": b})
+
+    # Cells are small but take long: a number of partitions that is set keeps adaptive execution from putting them into one task.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cells.join(members, "doc_id").repartition(partitions, "bucket", "one", "other")
+    return dealt.groupBy("bucket", "one", "other").applyInArrow(compare, "a long, b long")
+
+
+def common_counts(sets: list[np.ndarray], rows: np.ndarray, columns: int = 4096) -> np.ndarray:
+    """How many shingles each of ``rows`` has in common with every set, counted by products of 0/1 matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shingle, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.cumsum(count > 1) - 1
+    shared = count[place] > 1
+    owner, place = owner[shared], rank[place[shared]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    both = np.zeros((len(rows), len(sets)), np.float32)
+    total = int(place[-1]) + 1 if len(place) else 0
+    for lo in range(0, total, columns):
+        part = slice(*np.searchsorted(place, [lo, lo + columns]))
+        has = np.zeros((len(sets), min(columns, total - lo)), np.float32)
+        has[owner[part], place[part] - lo] = 1
+        both += has[rows] @ has.T
+    return both

@@ -5,9 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from lakeingest.llm.components import connected_components
 from lakeingest.llm.minhash import near_duplicates
-from lakeingest.llm.scratch import Scratch
 from tests.llm.rows import DOCUMENTS, frame, sentence, words
 
 
@@ -81,9 +79,3 @@ def test_rows_without_id_or_with_the_same_id(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
-
-
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(200, 230)] + [(5, 5), (None, 3)]
-    got = connected_components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "test"))
-    assert sorted(map(tuple, got.collect())) == sorted([(i, 100) for i in range(100, 141)] + [(i, 5) for i in [5, *range(200, 230)]])
