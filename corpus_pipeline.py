@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes ``(spark, docs, root)`` and returns a table that is written as Parquet and read again as the next
-stage's ``docs``. All but the last keep the columns of ``documents``.
+stage's ``docs``. All but the last keep the columns of ``documents``. An empty table gives an empty table at every stage.
 """
 
 from __future__ import annotations
@@ -15,36 +15,40 @@ from lakeingest.llm.mixing import mix_sources
 from lakeingest.llm.packing import pack_documents, tokenizer_file
 from lakeingest.llm.personal_data import find_personal_data, train_entity_field
 from lakeingest.llm.queries import SOURCE_WEIGHTS
-from lakeingest.llm.scratch import Scratch
+from lakeingest.session import Scratch
 from lakeingest.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter and those unlike every language that the table's labels teach."""
-    judged = identify_language(docs.select(F.struct("*").alias("doc"), "text"), train_language_model(docs))
-    return judged.where("language.accepted").select("doc.*")
+    """Drop texts that are null or have no letter, and those unlike every language that the table's labels teach."""
+    verdict = "language_of_" + "_".join(docs.columns)  # clashes with no column of the table
+    return identify_language(docs, train_language_model(docs), verdict).where(F.col(verdict)["accepted"]).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of exact and near copies."""
+    """Keep one document of every group of exact and near copies, and all that have no words or no id; of equal rows, one stays."""
     kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card and phone numbers by their kind."""
+    """Replace e-mail and IP addresses, card and phone numbers by their kind; a null text stays null."""
     masked = find_personal_data(docs, train_entity_field(docs), mask=True)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put the documents in an order whose every stretch holds the sources at their target weights."""
+    """Put the documents in an order whose every stretch holds the sources at their target weights; a null source is one of the others."""
     return mix_sources(docs, SOURCE_WEIGHTS).orderBy("mix.slot", "mix.start").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pack the mixture into sequences of 4,096 ids; it is in random order within each source, so stretches of it serve as groups."""
-    return pack_documents(docs, tokenizer_file(), shuffle=False)
+    """Pack the mixture into sequences of 4,096 ids, numbered along it, so that training in their order sees the target weights.
+
+    Files are not read in the order they were written, so the mixture's order is restored first; it depends on the documents alone. It is
+    random within each source, so stretches of it serve as groups. A null or empty text is packed as its end id.
+    """
+    return pack_documents(order_by_mixture(spark, docs, root), tokenizer_file(), shuffle=False)
 
 
 STAGES = [
