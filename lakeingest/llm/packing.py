@@ -93,6 +93,7 @@ def _packer(tokenizer: str, length: int, end_id: int, group_tokens: int):
                     waiting, tokens = [], 0
             yield _rows(done)
         yield _rows(_pack_group(waiting, length, sequence)[0])
+        encoder.clear()  # the worker goes on to other tasks, which may need the memory
     return pack
 
 
