@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeingest.functions.text import clean_text
 from lakeingest.functions.time import wall_clock_to_utc
+from lakeingest.operators.components import connected_components
+from lakeingest.session import Scratch
 
 
 def clean_columns(df: DataFrame, text: Mapping[str, str | None], casts: Mapping[str, str] | None = None) -> DataFrame:
@@ -58,3 +60,20 @@ def to_utc(df: DataFrame, column: str, source_zone: str, alias: str) -> DataFram
 def month_text(c: Column) -> Column:
     """Calendar month of a timestamp as ``YYYY-MM``."""
     return F.date_format(c, "yyyy-MM")
+
+
+def same_entity(rows: DataFrame, key: str, shared: str) -> DataFrame:
+    """Group rows that share a value, directly or over any number of other rows: ``key``, ``entity`` and ``n_rows``.
+
+    ``key`` is a whole number, once per row; ``shared`` an array of ``(kind, value)``, of which nulls link nobody. An entity is named by its
+    smallest key. Each value links its rows to one of them only, so a value may be shared by any number of rows.
+    """
+    scratch = Scratch(rows.sparkSession, "same-entity")
+    values = rows.select(key, F.explode(shared).alias("v")).where("v.value IS NOT NULL")
+    first = values.groupBy("v").agg(F.min(key).alias("b"), F.max(key).alias("last")).where("b < last").select("v", "b")
+    groups = connected_components(values.join(first, "v").select(F.col(key).alias("a"), "b"), scratch)
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
+    found = groups.join(sizes, "component").select(F.col("node").alias(key), "component", "n")
+    return rows.select(key).join(found, key, "left").select(
+        key, F.coalesce("component", key).alias("entity"), F.coalesce("n", F.lit(1)).cast("long").alias("n_rows")
+    )

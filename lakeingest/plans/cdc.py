@@ -18,12 +18,15 @@ from pyspark.sql import types as T
 
 from lakeingest.operators import cdc
 from lakeingest.operators.cdc_apply import apply_changes
-from lakeingest.session import new_run_dir
+from lakeingest.operators.cdc_history import row_versions
+from lakeingest.operators.reconcile import difference_counts, differences
+from lakeingest.session import Scratch, new_run_dir
 from lakeingest.sources import lakecsv
 from lakeingest.sources.tables import read_table
 
 LOG = "replication_log"
 SNAPSHOT = "loja_cliente"
+LATER_SNAPSHOT = "loja_cliente_posterior"
 TARGET_SCHEMA = "db_loja"
 TARGET_TABLE = "cliente"
 KEY = "cliente_id"
@@ -186,6 +189,26 @@ def cdc_apply_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return apply_changes(read_table(spark, root, SNAPSHOT), _target(spark, root), KEY)
 
 
+def cdc_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each customer row has had: when the log began and ended it, and its values."""
+    snapshot = read_table(spark, root, SNAPSHOT)
+    versions = row_versions(snapshot, _target(spark, root), KEY, Scratch(spark, "customer-history"))
+    return versions.select(KEY, "from_seq", "to_seq", *(c for c in snapshot.columns if c != KEY))
+
+
+def cdc_snapshot_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """How far the customer table that the change log gives differs from a snapshot taken after it, by column."""
+    return reconcile_snapshot(read_table(spark, root, SNAPSHOT), _target(spark, root), read_table(spark, root, LATER_SNAPSHOT))[1]
+
+
+def reconcile_snapshot(snapshot: DataFrame, changes: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every customer that differs between the change-applied table and a later snapshot, with both values, and the counts by column."""
+    applied, names = apply_changes(snapshot, changes, KEY), ("applied", "later")
+    found = Scratch(snapshot.sparkSession, "reconcile").store(differences(applied, later, KEY, names))
+    listed = found.where("NOT (in_applied AND in_later) OR size(differing) > 0")
+    return listed, difference_counts(found, applied.columns, names)
+
+
 def cdc_decode_header(spark: SparkSession, root: str) -> DataFrame:
     """Schema, table and operation of every row-change line (the header of the decoding)."""
     return _decoded(spark, root).select("seq", "schema_name", "table_name", "op")

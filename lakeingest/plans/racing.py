@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lakeingest.functions import jsonfields as J
 from lakeingest.functions.time import iso_to_utc_ntz
 from lakeingest.operators import racing as R
+from lakeingest.operators.timeline import as_of_join
+from lakeingest.session import Scratch
 from lakeingest.sources.tables import read_table
 
 API = "racing_api_objects"
@@ -110,6 +112,34 @@ def lap_speed_profile(spark: SparkSession, root: str, bucket_seconds: int = LAP_
     )
 
 
+def telemetry_on_track(spark: SparkSession, root: str) -> DataFrame:
+    """Speed and brake of every telemetry sample, with the place on the circuit that the car last reported."""
+    api = _api(spark, root)
+    place = {"driver_number": "int", "date": "timestamp", "x": "int", "y": "int", "z": "int"}
+    located = R.typed(R.endpoint_objects(api, "location"), place).dropna(subset=["session_key", "driver_number", "date", "x", "y"])
+    places = located.groupBy("session_key", "driver_number", "date").agg(F.max(F.struct("x", "y", "z")).alias("p")).select(
+        "session_key", "driver_number", "date", "p.*", F.col("date").alias("location_at")
+    )
+    samples = R.car_samples(api).select("session_key", "driver_number", "date", "speed", "brake").dropna(subset=["session_key", "date"])
+    return as_of_join(samples, places, ["session_key", "driver_number"], "date", Scratch(spark, "telemetry-on-track"))
+
+
+def lap_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's running position at the end of every lap."""
+    api = _api(spark, root)
+    keys = ["session_key", "driver_number", "lap_number", "date_start", "lap_duration"]
+    duration = F.make_dt_interval(secs=F.col("lap_duration").try_cast("decimal(18,6)"))
+    laps = R.lap_table(api).dropna(subset=keys).where("lap_duration > 0").select(
+        "session_key", "driver_number", "lap_number", "date_start", (F.col("date_start") + duration).alias("lap_end")
+    ).dropna(subset=["lap_end"]).distinct()
+    reports = R.typed(R.endpoint_objects(api, "position", distinct=False), {"driver_number": "int", "date": "timestamp", "position": "int"})
+    positions = reports.dropna().groupBy("session_key", "driver_number", F.col("date").alias("lap_end")).agg(F.min("position").alias("position"))
+    charted = as_of_join(
+        laps, positions.withColumn("position_at", F.col("lap_end")), ["session_key", "driver_number"], "lap_end", Scratch(spark, "lap-chart")
+    )
+    return charted.select("session_key", "driver_number", "lap_number", "date_start", "lap_end", "position", "position_at")
+
+
 # --- tyres, pits, results --------------------------------------------------
 
 def stint_summary(spark: SparkSession, root: str) -> DataFrame:

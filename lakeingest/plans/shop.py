@@ -154,6 +154,18 @@ def email_duplicates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Which person each customer row belongs to, as far as shared e-mail addresses and phone numbers tell."""
+    customers = read_table(spark, root, CUSTOMERS)
+    digits = F.regexp_replace("telefone", "[^0-9]", "")
+    phone = F.when((F.length(digits) > 11) & digits.startswith("55"), F.substr(digits, F.lit(3))).otherwise(digits)  # without the country code
+    values = {"email": clean_text(F.col("email"), "lower"), "phone": F.nullif(phone, F.lit(""))}
+    shared = F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()))
+    return clean.same_entity(customers.select("cliente_id", shared.alias("shared")), "cliente_id", "shared").select(
+        "cliente_id", F.col("entity").alias("person_id"), F.col("n_rows").alias("n_customers")
+    )
+
+
 def _latest_staging(spark: SparkSession, root: str) -> DataFrame:
     return clean.latest_per_key(read_table(spark, root, CUSTOMER_BATCHES), ["cliente_id"], ["lote_em", "atualizado_em"])
 

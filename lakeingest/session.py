@@ -56,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
 class Scratch:
     """Intermediate tables of one run, in a fresh folder below ``spark.checkpoint.dir``, so that lost executors cost no recomputation.
 
