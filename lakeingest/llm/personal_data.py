@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from .personal_patterns import KINDS, Span, pattern_spans, span_order
 
 LABELS = ("none", *KINDS)
-_TOKEN = re.compile(r"[^\s,;:!?\"'<>]*[0-9@][^\s,;:!?\"'<>]*(?:[ ]\(?[0-9][0-9().-]*)*")
+# A token with a digit or "@" (group 1), or else a whole word without, which is passed over at once however long it is.
+_TOKEN = re.compile(r"([^\s,;:!?\"'<>0-9@]*+[0-9@][^\s,;:!?\"'<>]*+(?:[ ]\(?[0-9][0-9().-]*)*)|[^\s,;:!?\"'<>]++")
 _FEATURES = 24
 _ENDS = " .()-"
 
@@ -51,7 +52,7 @@ def candidate_tokens(text: str, known: list[Span]) -> Tokens:
     labels = [LABELS.index(k) for k, _, _ in known]
     taken, at = sorted(spans), 0
     for m in _TOKEN.finditer(text):
-        start, end = m.span()
+        start, end = m.span(1)
         while end > start and text[end - 1] in _ENDS:
             end -= 1
         while at < len(taken) and taken[at][1] <= start:

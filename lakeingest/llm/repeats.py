@@ -1,4 +1,4 @@
-"""Removal of byte strings that occur more than once in a corpus, by a depth-limited radix sort of text positions."""
+"""Removal of byte strings that occur more than once in a corpus, by grouping text positions under ever longer strings."""
 
 from __future__ import annotations
 
@@ -24,10 +24,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept`` (the remaining bytes, which may
     begin or end within a character). Null texts count as empty; repeated rows are each other's repeats.
 
-    Positions are sorted by their next ``length`` bytes only, one digit at a time, most significant first, and those alone in
-    their group drop out after each digit. The first digit is an anchor that equal strings are bound to share, the second
-    all strings around one anchor occurrence, the last the single string. Groups left at the end are exactly the repeated strings.
-    Most text drops out after the first digit, for which one position in ninety is kept.
+    Positions are grouped by hashes in three steps, and those alone in their group drop out after each: first by an anchor that equal
+    strings are bound to share, then by all strings around one anchor occurrence, last by the single string. Groups left at the end are
+    exactly the repeated strings. Most text drops out after the first step, for which one position in ninety is kept.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     text = F.coalesce("text", F.lit(""))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -50,10 +51,17 @@ class Page:
 def parse(source: str) -> Page:
     """Read a page. Missing and stray end tags are mended as browsers do; comments and raw-text elements have no text."""
     page, open_now, block, at = Page(), [0], 0, 0
+    count = Counter()  # open elements by tag; a stray end tag isn't looked for
+    last_end = source.rfind(">")
+
+    def close(first: int) -> None:
+        count.subtract(page.tags[i] for i in open_now[first:])
+        del open_now[first:]
+
     while True:
         m, text_from = None, at
         while m is None and (at := source.find("<", at)) >= 0:
-            m = _TAG.match(source, at)
+            m = _TAG.match(source, at) if at < last_end or source.startswith("<!--", at) else None
             at += 1
         text = source[text_from:m.start() if m else len(source)]
         if text:
@@ -67,16 +75,15 @@ def parse(source: str) -> Page:
         block += tag in _BLOCKS
         tags = page.tags
         if m[1]:
-            found = next((i for i in range(len(open_now) - 1, 0, -1) if tags[open_now[i]] == tag), 0)
-            if found:
-                del open_now[found:]
+            if count[tag]:
+                close(next(i for i in range(len(open_now) - 1, 0, -1) if tags[open_now[i]] == tag))
             continue
         if tag in _BLOCKS:  # a block ends an open paragraph, and with it the inline elements inside
             found = next((i for i in range(len(open_now) - 1, 0, -1) if tags[open_now[i]] in _BLOCKS), 0)
             if found and tags[open_now[found]] == "p":
-                del open_now[found:]
+                close(found)
         if tag in _SIBLINGS and tags[open_now[-1]] in _SIBLINGS[tag]:
-            open_now.pop()
+            close(len(open_now) - 1)
         tags.append(tag)
         page.names.append(" ".join(n.strip("\"'") for n in _NAME.findall(m[3])).lower() if m[3] else "")
         page.parents.append(open_now[-1])
@@ -87,6 +94,7 @@ def parse(source: str) -> Page:
             at = end.end() if end else len(source)
         elif tag not in _VOID and not m[3].endswith("/"):
             open_now.append(len(tags) - 1)
+            count[tag] += 1
 
 
 def _one_line(text: str) -> str:
