@@ -4,8 +4,7 @@ A slot is a single serial reader, so capture is a small driver-coordinated
 step: peek the next lines over JDBC (without consuming them), store them
 durably in the log table with consecutive ``seq`` numbers, and only then
 advance the slot past the last stored line. A failure before the advance
-leaves the slot where it was; the next run peeks the same lines again and
-the log's ``seq`` copies are removed downstream (``dropDuplicates("seq")``).
+leaves the slot where it was, and the next run peeks the same lines again.
 Decoding and everything after it run on the cluster from the log table.
 """
 
