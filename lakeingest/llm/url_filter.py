@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .arrowtext import mix, texts
+from lakeingest.session import Scratch
+from .arrowtext import utf8
 
-#: Longest context of the models in bytes, and the number of hashed cells their counts share.
+#: Longest context of the models in bytes; with the byte it precedes, it fits a 64-bit number.
 ORDER = 5
-CELLS = 1 << 20
+#: N-grams that make up one in this many of all, so at most this many, are scored where the URLs are read.
+COMMON = 50_000
 _SMOOTHING = 4.0
 
 Rule = tuple[str, str]
@@ -44,95 +44,121 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*found))
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Hashed n-gram counts of accepted and rejected URLs (rows 0 and 1), and the score from which a URL is accepted."""
-
-    counts: np.ndarray
-    threshold: float = 0.0
-
-    def score(self, url: np.ndarray) -> float:
-        """Mean log-likelihood difference per byte, accepted minus rejected; 0 for an empty URL."""
-        if not len(url):
-            return 0.0
-        cells = ngram_cells(url)
-        p = np.full((2, len(url)), 1 / 256)
-        for order in range(ORDER + 1):  # each longer context is smoothed towards the next shorter one
-            seen = self.counts[:, cells[2 * order + 1]]
-            context = self.counts[:, cells[2 * order]]
-            p = (seen + _SMOOTHING * p) / (context + _SMOOTHING)
-        return float((np.log(p[0]) - np.log(p[1])).mean())
-
-
-def ngram_cells(url: np.ndarray) -> np.ndarray:
-    """For context lengths 0 to ``ORDER``, two rows: the cell of each byte's context, and of context and byte together."""
-    text = np.concatenate([np.zeros(ORDER, np.uint8), url]).astype(np.uint64)
-    n = len(url)
-    out, context = [], np.zeros(n, np.uint64)
-    for order in range(ORDER + 1):
-        if order:
-            context = mix(context * np.uint64(257) + text[ORDER - order:ORDER - order + n] + np.uint64(1))
-        tag = np.uint64(2 * order)
-        out.append(mix(context ^ (tag << np.uint64(56))))
-        out.append(mix(context * np.uint64(257) + text[ORDER:] + (tag + np.uint64(1) << np.uint64(56))))
-    return (np.stack(out) & np.uint64(CELLS - 1)).astype(np.int64)
-
-
-def train_url_model(labelled: DataFrame) -> UrlModel:
-    """Fit and calibrate on ``labelled(url, accepted)``.
-
-    Every URL counts. Four fifths of them (by hash) give the n-gram counts, which are summed in ``CELLS`` shared
-    cells per class, so the model stays within 16 MB whatever the number of URLs. The scores of the rest, as a
-    histogram, give the threshold with the best mean of the two classes' accuracies. With one class missing, all pass.
-    """
-    labelled = labelled.where("url IS NOT NULL AND accepted IS NOT NULL").select("url", "accepted", (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held"))
+def url_ngrams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of every URL with the ``ORDER`` bytes before it as one number, the byte itself lowest, and its row.
 
+    Before a URL's start stand zeros. An n-gram of a shorter context is the lower part of the number.
+    """
+    data, at = utf8(urls)
+    data = data[at[0]:at[-1]].astype(np.int64)
+    rows = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    place = np.arange(len(data)) - (at[:-1] - at[0])[rows]
+    grams = data.copy()
+    for back in range(1, ORDER + 1):
+        grams[back:] |= np.where(place[back:] >= back, data[:-back], 0) << (8 * back)
+    return grams, rows
+
+
+def ngram_ratios(urls: DataFrame, scratch: Scratch) -> DataFrame:
+    """``gram``, its number ``n`` in all of ``urls(url, accepted)``, and the log of its probability after accepted over rejected URLs.
+
+    Rows whose ``accepted`` is null are not learned from, but their n-grams get a ratio too. Counts of every context length
+    are kept per n-gram, so the models grow with the URLs. Each longer context is smoothed towards the next shorter one:
+    level by level, an n-gram is joined to the one without its first byte, which at most 256 share.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, CELLS), np.int64)
         for batch in batches:
-            for url, accepted in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
-                np.add.at(sums[0 if accepted else 1], ngram_cells(url).ravel(), 1)
-        for side in (0, 1):
-            cells = np.flatnonzero(sums[side])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), side)), pa.array(cells), pa.array(sums[side][cells])], ["side", "cell", "n"])
-
-    cells = labelled.where("NOT held").select("url", "accepted").mapInArrow(count, "side long, cell long, n long").groupBy("side", "cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, CELLS), np.float32)
-    counts[cells["side"], cells["cell"]] = cells["n"]
-    model = UrlModel(counts)
+            grams, rows = url_ngrams(batch.column(0))
+            accepted = np.array([-1 if a is None else int(a) for a in batch.column(1).to_pylist()], np.int64)[rows]
+            distinct, which = np.unique(grams, return_inverse=True)
+            n, good, bad = (np.bincount(which, chosen, len(distinct)).astype(np.int64) for chosen in (accepted >= -1, accepted == 1, accepted == 0))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (distinct, n, good, bad)], ["gram", "n", "good", "bad"])
+
+    sums = [F.sum(c).alias(c) for c in ("n", "good", "bad")]
+    longest = urls.select("url", "accepted").mapInArrow(count, "gram long, n long, good long, bad long").groupBy("gram").agg(*sums)
+    shorter = F.expr(f"explode(sequence(0, {ORDER})) AS size")
+    levels = longest.select(shorter, "*").withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * (size + 1)) - 1)")).groupBy("size", "gram").agg(*sums)
+    context = Window.partitionBy("size", F.shiftright("gram", 8))  # holds one row per next byte
+    levels = scratch.store(levels.select("*", F.sum("good").over(context).alias("all_good"), F.sum("bad").over(context).alias("all_bad")))
+
+    p = None
+    for size in range(ORDER + 1):
+        level = levels.where(F.col("size") == size)
+        if p is None:
+            level = level.withColumns({"p_good": F.lit(1 / 256), "p_bad": F.lit(1 / 256)})
+        else:
+            level = level.withColumn("rest", F.col("gram").bitwiseAND((1 << 8 * size) - 1)).join(p.drop("n").withColumnRenamed("gram", "rest"), "rest")
+        p = level.select("gram", "n", *(
+            ((F.col(side) + _SMOOTHING * F.col(f"p_{side}")) / (F.col(f"all_{side}") + _SMOOTHING)).alias(f"p_{side}") for side in ("good", "bad")
+        ))
+    return scratch.store(p.select("gram", "n", (F.log("p_good") - F.log("p_bad")).alias("ratio")))
+
+
+def url_scores(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``id`` and ``score`` of ``urls(id, url)``: the mean log ratio over a URL's bytes. Null and empty URLs have no row.
+
+    Every URL starts alike, so the most common n-grams are summed where the URLs are read; only the others are joined.
+    """
+    total = ratios.agg(F.sum("n")).first()[0] or 0
+    common = ratios.where(F.col("n") * COMMON >= total).select("gram", "ratio").toPandas().sort_values("gram")
+    shared = urls.sparkSession.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["ratio"].to_numpy(float)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ratio = shared.value
+        for batch in batches:
+            grams, rows = url_ngrams(batch.column(1))
+            if not len(grams):
+                continue
+            at = np.searchsorted(known, grams).clip(0, max(0, len(known) - 1))
+            found = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+            ids, n = batch.column(0).to_numpy(), np.bincount(rows, minlength=len(batch))
+            sums = np.bincount(rows[found], ratio[at[found]], len(batch))
+            some = np.flatnonzero(n)
+            rare = ~found
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([ids[some], ids[rows[rare]]])),
+                pa.array(np.concatenate([-1 - ids[some], grams[rare]])),  # a key of its own, which no n-gram has
+                pa.array(np.concatenate([sums[some], np.zeros(rare.sum())])),
+                pa.array(np.concatenate([n[some], np.zeros(rare.sum(), np.int64)])),
+            ], ["id", "gram", "known", "size"])
+
+    found = urls.select("id", "url").mapInArrow(look_up, "id long, gram long, known double, size long")
+    each = found.join(ratios.select("gram", "ratio"), "gram", "left")
+    return each.groupBy("id").agg((F.sum(F.col("known") + F.coalesce("ratio", F.lit(0.0))) / F.sum("size")).alias("score"))
+
+
+def calibrated_threshold(scored: DataFrame) -> float:
+    """The score from which to accept, with the best mean of both classes' accuracies over ``scored(score, accepted)``.
+
+    Scores are counted in steps of 0.01. With one class missing, all are accepted.
+    """
     bins = (
-        labelled.where("held").withColumn("bin", F.floor(url_score(model, "url") * 100)).groupBy("bin")
+        scored.groupBy(F.floor(F.col("score") * 100).alias("bin"))
         .agg(F.count_if(F.col("accepted")).alias("good"), F.count_if(~F.col("accepted")).alias("bad")).orderBy("bin").toPandas()
     )
     good, bad = bins["good"].sum(), bins["bad"].sum()
     if not good or not bad:
-        return UrlModel(counts, -np.inf)
+        return -np.inf
     kept_out = (bins["bad"].cumsum() - bins["bad"]) / bad
     let_in = 1 - (bins["good"].cumsum() - bins["good"]) / good
-    return UrlModel(counts, float(bins["bin"][int((kept_out + let_in).argmax())]) / 100)
-
-
-def url_score(model: UrlModel, url: str) -> Column:
-    """The model's score of a URL column; null counts as empty."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(u) for u in texts(pa.array(column, pa.string(), from_pandas=True))], dtype=float)
-
-    return score(url)
+    return float(bins["bin"][int((kept_out + let_in).argmax())]) / 100
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Judge every row's URL: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or ``block``) and ``score``.
 
     ``rules`` are ``(verdict, "host/path")`` pairs; the longest that fits decides. URLs no rule fits are judged by models
-    trained on those that one does: one on allowed, one on blocked URLs. Null and malformed URLs have an empty host and
+    trained on four fifths of those that one does, and calibrated on the rest: one on allowed, one on blocked URLs. Null and malformed URLs have an empty host and
     path, fit no rule and are judged as they are (null: score 0).
     """
     host, path = url_parts(F.col("url"))
+    scratch = Scratch(pages.sparkSession, "url-filter")
     parts = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    model = train_url_model(parts.select("url", (F.col("match.verdict") == "allow").alias("accepted")))
-    judged = parts.withColumn("score", url_score(model, "url"))
-    verdict = F.coalesce("match.verdict", F.when(F.col("score") >= model.threshold, "allow").otherwise("block"))
+    parts = scratch.store(parts.select(
+        "*", (F.col("match.verdict") == "allow").alias("accepted"), (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held"), F.monotonically_increasing_id().alias("id")
+    ))
+    ratios = ngram_ratios(parts.select("url", F.when(~F.col("held"), F.col("accepted")).alias("accepted")), scratch)
+    judged = scratch.store(parts.join(url_scores(parts, ratios), "id", "left").withColumn("score", F.coalesce("score", F.lit(0.0))))
+    threshold = calibrated_threshold(judged.where("held AND accepted IS NOT NULL"))
+    verdict = F.coalesce("match.verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return judged.select("page_id", "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"), "score")

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
-from lakeingest.llm.url_filter import filter_urls
+import pytest
+
+from lakeingest.llm import url_filter
+from lakeingest.llm.url_filter import filter_urls, ngram_ratios, url_scores
+from lakeingest.session import Scratch
 
 RULES = [("allow", "good.org/"), ("block", "bad.org/"), ("block", "good.org/ads/"), ("allow", "www.bad.org/ok")]
 
@@ -41,3 +47,30 @@ def test_no_rows_and_no_labels(spark):
     schema = "page_id long, url string"
     assert filter_urls(spark.createDataFrame([], schema), RULES).collect() == []
     assert [r.verdict for r in filter_urls(spark.createDataFrame([(1, "http://x.net/")], schema), RULES).collect()] == ["allow"]
+
+
+@pytest.mark.parametrize("common", [1, 50_000])
+def test_scores_equal_plain_counting(spark, monkeypatch, common):
+    monkeypatch.setattr(url_filter, "COMMON", common)  # with 1, every n-gram is joined
+    rows = [("http://a.org/x1", True), ("http://a.org/x22", True), ("http://b.org/y\u00e9", False), ("http://b.org/aaaaaaaa", False), ("http://c.org/x2", None), ("", None), (None, None)]
+    counts = {True: Counter(), False: Counter()}
+    for url, accepted in rows:
+        text = b"\0" * 5 + (url or "").encode()
+        for i in range(5, len(text) if accepted is not None else 0):
+            for k in range(6):
+                counts[accepted].update([(text[i - k:i], text[i]), (text[i - k:i], None)])
+
+    def probability(side, context, byte):
+        p = 1 / 256
+        for k in range(6):
+            shorter = context[5 - k:]
+            p = (counts[side][shorter, byte] + 4 * p) / (counts[side][shorter, None] + 4)
+        return p
+
+    urls = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, url string, accepted boolean")
+    got = {r.id: r.score for r in url_scores(urls, ngram_ratios(urls, Scratch(spark, "test"))).collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4]
+    for i, score in got.items():
+        text = b"\0" * 5 + rows[i][0].encode()
+        want = [math.log(probability(True, text[j - 5:j], text[j]) / probability(False, text[j - 5:j], text[j])) for j in range(5, len(text))]
+        assert score == pytest.approx(sum(want) / len(want))
