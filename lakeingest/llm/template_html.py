@@ -35,8 +35,9 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header menu modal nav navbar "
     "navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-
-
+# First words of names that tell how a page is laid out ("no-sidebar"), and last words that only say where or how large something is ("social-links").
+_LAYOUT = frozenset("has no with without".split())
+_PARTS = frozenset("area bar block bottom box buttons container content form icons inner left links list right section slot text top wrap wrapper".split())
 
 @dataclass
 class Page:
@@ -101,6 +102,51 @@ def _one_line(text: str) -> str:
     return " ".join(text.split())
 
 
+def named_aside(names: str, in_article: bool) -> bool:
+    """Whether class, id and role names say that an element isn't part of the article.
+
+    Within one, the word that says what the element is must do so: ``social-links`` are links to leave out, a ``social-policy`` is a section.
+    """
+    for name in names.split():
+        words = _WORD.findall(name)
+        if not words or words[0] in _LAYOUT:
+            continue
+        while in_article and len(words) > 1 and (words[-1] in _PARTS or words[-1].isdigit()):
+            words.pop()
+        if not ASIDE_NAMES.isdisjoint(words[-1:] if in_article else words):
+            return True
+    return False
+
+
+def beside(page: Page) -> list[bool]:
+    """For each element whether its tag or names set it, and all below it, beside the article.
+
+    What holds the article isn't judged by its names, nor is a form around it or around most paragraphs of a page that
+    marks no article, as some servers wrap whole pages. A header within an article holds its title.
+    """
+    n, tags = len(page.tags), page.tags
+    around = {0, *(i for i, tag in enumerate(tags) if tag in ("body", "article", "main"))}
+    for i in sorted(around, reverse=True):
+        while i and page.parents[i] not in around:
+            i = page.parents[i]
+            around.add(i)
+    if "form" in tags and "article" not in tags and "main" not in tags:
+        paragraph, size = [False] * n, [0] * n
+        for i in range(1, n):
+            paragraph[i] = paragraph[page.parents[i]] or tags[i] == "p"
+        for node, _, text in page.runs:
+            size[node] += len(_one_line(text)) if paragraph[node] else 0
+        for i in range(n - 1, 0, -1):
+            size[page.parents[i]] += size[i]
+        around.update(i for i in range(1, n) if tags[i] == "form" and 2 * size[i] > size[0])
+    within, out = [False] * n, [False] * n
+    for i in range(1, n):
+        within[i] = within[page.parents[i]] or tags[page.parents[i]] == "article"
+        kept = tags[i] == "form" and i in around or tags[i] == "header" and within[i]
+        out[i] = tags[i] in ASIDE and not kept or i not in around and page.names[i] != "" and named_aside(page.names[i], within[i])
+    return out
+
+
 def outside(page: Page) -> tuple[list[bool], bool]:
     """For each element whether it stands wholly outside the article, and whether the page marks one.
 
@@ -114,10 +160,9 @@ def outside(page: Page) -> tuple[list[bool], bool]:
     for i in range(n - 1, 0, -1):
         if inside[i]:
             inside[page.parents[i]] = True
-    aside, size = [False] * n, [0] * n
+    aside, size = beside(page), [0] * n
     for i in range(1, n):
-        named = not inside[i] and not ASIDE_NAMES.isdisjoint(_WORD.findall(page.names[i]))
-        aside[i] = aside[page.parents[i]] or page.tags[i] in ASIDE or named
+        aside[i] |= aside[page.parents[i]]
     for node, _, text in page.runs:
         size[node] += 0 if aside[node] else len(_one_line(text))
     for i in range(n - 1, 0, -1):
@@ -156,16 +201,10 @@ def template_candidates(page: Page) -> dict[int, int]:
 
 def main_text(page: Page, template: set[int]) -> str:
     """The text left without the host's template and the elements that by their meaning aren't part of an article."""
-    around = {0, *(i for i, tag in enumerate(page.tags) if tag in ("body", "article", "main"))}
-    for i in sorted(around, reverse=True):  # names of what holds the article say nothing about the article
-        while i and page.parents[i] not in around:
-            i = page.parents[i]
-            around.add(i)
     candidates = template_candidates(page) if template else {}
-    gone = [False] * len(page.tags)
+    gone = beside(page)
     for i in range(1, len(page.tags)):
-        named = i not in around and not ASIDE_NAMES.isdisjoint(_WORD.findall(page.names[i]))
-        gone[i] = gone[page.parents[i]] or page.tags[i] in ASIDE or named or candidates.get(i) in template
+        gone[i] |= gone[page.parents[i]] or candidates.get(i) in template
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.runs:
         if not gone[node]:

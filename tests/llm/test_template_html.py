@@ -19,6 +19,18 @@ def test_what_html_and_names_mark_is_left_out():
     assert [main_text(parse(x), set()) for x in ("", "<", "<p", "<!--", "<script>x")] == ["", "<", "<p", "", ""]
 
 
+def test_layouts_whose_names_and_tags_mislead():
+    for page, text in [
+        ("<body><form action=x><header>top</header><p>one</p><p>two</p><input></form></body>", "one\ntwo"),
+        ("<body><form><div class=menu>m</div><article>text</article></form></body>", "text"),
+        ("<p>a long enough text</p><form><p>your name</p></form>", "a long enough text"),
+        ("<div class='layout no-sidebar'><p>text</p></div><div class=sidebar>more</div>", "text"),
+        ("<article><header><h1>Title</h1></header><p>Body</p></article>", "Title\nBody"),
+        ("<article><div class=social-policy>policy</div><div class=social-links>like</div><div class='ad-2'>buy</div></article>", "policy"),
+    ]:
+        assert main_text(parse(page), set()) == text
+
+
 def test_subtrees_on_many_pages_of_a_host_are_removed(spark):
     def page(i):
         return f"<div><span>Home</span> <span>Offers of the week</span></div><div><p>{sentence(i, 30)}</p><p>{sentence(i + 50, 9)}</p></div><div>All rights reserved</div>"
