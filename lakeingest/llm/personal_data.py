@@ -18,6 +18,7 @@ from .personal_patterns import KINDS, Span, pattern_spans, span_order
 LABELS = ("none", *KINDS)
 # A token with a digit or "@" (group 1), or else a whole word without, which is passed over at once however long it is.
 _TOKEN = re.compile(r"([^\s,;:!?\"'<>0-9@]*+[0-9@][^\s,;:!?\"'<>]*+(?:[ ]\(?[0-9][0-9().-]*)*)|[^\s,;:!?\"'<>]++")
+_CANDIDATE = re.compile("[0-9@]")
 _FEATURES = 24
 _ENDS = " .()-"
 
@@ -143,10 +144,12 @@ def infer(tokens: Tokens, field: EntityField, passes: int = 10) -> np.ndarray:
 
 def entity_spans(text: str, field: EntityField, least: float = 0.9) -> tuple[list[Span], list[Span]]:
     """What the patterns find, and that plus the tokens the field labels with a probability of ``least`` or more."""
+    if not _CANDIDATE.search(text):
+        return [], []
     base = pattern_spans(text)
-    if not base:  # labels spread from tokens known to be personal data; a text without any has none to spread
-        return base, base
     tokens = candidate_tokens(text, base)
+    if not tokens.spans:
+        return base, base
     p = infer(tokens, field)
     more = [(LABELS[j], *tokens.spans[i]) for i, j in enumerate(p.argmax(axis=1).tolist()) if j and not tokens.fixed[i] and p[i, j] >= least]
     return base, sorted(base + more, key=span_order)
