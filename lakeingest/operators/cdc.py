@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeingest.functions import cdc as fx
 
+# Ranges of seq counted in one pass when looking for a batch's end.
+_RANGES = 4096
+
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """Each line once. Copies agree in every column, so grouping hashes whole rows and sorts none."""
@@ -71,59 +74,69 @@ def is_commit(data: Column) -> Column:
     return data.rlike(fx.COMMIT)
 
 
-def _nth_distinct_seq(after: DataFrame, n: int) -> tuple[int | None, int]:
-    """The ``n``-th smallest distinct seq of ``after`` (or None and the count if fewer exist).
+def seq_range(log: DataFrame) -> tuple[int | None, int | None]:
+    """The lowest and highest seq of a log; both None if it has none."""
+    return tuple(log.agg(F.min("seq"), F.max("seq")).first())
+
+
+def _nth_distinct_seq(log: DataFrame, first: int, last: int, n: int) -> int | None:
+    """The ``n``-th distinct seq from ``first`` on, or None if fewer follow up to ``last``.
 
-    Looks at the ``2n`` smallest raw values, and at four times as many while copies of lines leave too few distinct
-    ones. The values are ranked in a task; one row reaches the driver.
+    Distinct values are counted per range of seq, at most ``_RANGES`` at a time: ahead in growing steps until a range
+    holds the ``n``-th, then within that range. Only lines near the result are read, and none are sorted or ranked.
     """
-    rows = 2 * n
-    while True:
-        taken = after.select("seq").orderBy("seq").limit(rows).groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
-        ranked = taken.withColumn("rank", F.row_number().over(Window.orderBy("seq")))
-        nth, found, read = ranked.agg(F.max(F.when(F.col("rank") == n, F.col("seq"))), F.count(F.lit(1)), F.sum("copies")).first()
-        if nth is not None:
-            return nth, n
-        if (read or 0) < rows:
-            return None, found
-        rows *= 4
-
-
-def _next_commit(after: DataFrame, cut: int, span: int) -> int | None:
-    """The first COMMIT at or after ``cut``, searched in growing seq ranges so that only lines near it are read."""
-    last = after.agg(F.max("seq")).first()[0]
-    lo = cut
-    while lo <= last:
-        near = after.filter((F.col("seq") >= F.lit(lo)) & (F.col("seq") < F.lit(lo + span)) & is_commit(F.col("data")))
+    at, span = F.col("seq"), 2 * n
+    while first <= last:
+        width = -(-span // _RANGES)
+        near = log.filter((at >= F.lit(first)) & (at < F.lit(first + span)))
+        counts = near.groupBy(F.floor((at - first) / width).alias("part")).agg(F.count_distinct("seq").alias("n")).orderBy("part").collect()
+        for part, found in counts:
+            if found >= n:
+                first, span = first + part * width, width
+                break
+            n -= found
+        else:
+            first, span = first + span, span * 4
+            continue
+        if width == 1:
+            return first
+    return None
+
+
+def _next_commit(log: DataFrame, first: int, last: int, span: int) -> int | None:
+    """The first COMMIT from ``first`` on, searched in growing seq ranges so that only lines near it are read."""
+    while first <= last:
+        near = log.filter((F.col("seq") >= F.lit(first)) & (F.col("seq") < F.lit(first + span)) & is_commit(F.col("data")))
         found = near.agg(F.min("seq")).first()[0]
         if found is not None:
             return found
-        lo, span = lo + span, span * 4
+        first, span = first + span, span * 4
     return None
 
 
-def batch_bounds(log: DataFrame, offset: int | None, limit: int) -> tuple[int | None, int | None, int]:
-    """``(after, through, n_first)`` bounds of the next batch of at most ``limit`` lines.
+def batch_end(log: DataFrame, offset: int | None, limit: int, ends: tuple[int | None, int | None] | None = None) -> int | None:
+    """The last seq of the next batch of at most ``limit`` lines after ``offset``, or None if it runs to the end of the log.
 
     The batch takes the first ``limit`` distinct lines after ``offset`` in
     ``seq`` order and, if the last of them is not a COMMIT, extends through
     the next COMMIT (or to the end of the log) so a transaction is never split.
-    ``through`` is None when the batch runs to the end of the log. Every
-    ``seq`` filter is pushed into the Parquet scan.
+    ``ends`` is the log's :func:`seq_range`, for callers that take batch after
+    batch: with it, a batch reads only lines near its own, as every ``seq``
+    filter is pushed into the Parquet scan.
     """
-    after = log if offset is None else log.filter(F.col("seq") > F.lit(offset))
-    cut, n = _nth_distinct_seq(after, limit)
-    if cut is None:
-        return offset, None, n
-    return offset, _next_commit(after, cut, max(limit, 1000)), limit
+    lowest, highest = ends or seq_range(log)
+    if highest is None:
+        return None
+    cut = _nth_distinct_seq(log, lowest if offset is None else max(lowest, offset + 1), highest, limit)
+    return None if cut is None else _next_commit(log, cut, highest, max(limit, 1000))
 
 
-def log_batch(log: DataFrame, offset: int | None, limit: int) -> DataFrame:
-    """The next batch of distinct log lines after ``offset`` (see :func:`batch_bounds`)."""
-    after, through, _ = batch_bounds(log, offset, limit)
+def log_batch(log: DataFrame, offset: int | None, limit: int, ends: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """The next batch of distinct log lines after ``offset`` (see :func:`batch_end`)."""
+    through = batch_end(log, offset, limit, ends)
     out = log
-    if after is not None:
-        out = out.filter(F.col("seq") > F.lit(after))
+    if offset is not None:
+        out = out.filter(F.col("seq") > F.lit(offset))
     if through is not None:
         out = out.filter(F.col("seq") <= F.lit(through))
     return distinct_lines(out).select("seq", "lsn", "xid", "data")

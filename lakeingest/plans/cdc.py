@@ -116,14 +116,16 @@ def ingest_batch(
     schema: str = TARGET_SCHEMA,
     table: str = TARGET_TABLE,
     prefix: str = ENVELOPE_PREFIX,
+    ends: tuple[int | None, int | None] | None = None,
 ) -> IngestResult:
     """Read one log batch, decode the target table's changes and land them as a dated envelope.
 
     The batch is cached while it is decoded, landed and measured, so the log
     is read once per batch. Progress (the next offset) is reported only after
-    the write succeeded, so a failed run can simply be repeated.
+    the write succeeded, so a failed run can simply be repeated. ``ends``
+    saves looking for the log's lowest and highest seq again.
     """
-    batch = cdc.log_batch(log, offset, limit).cache()
+    batch = cdc.log_batch(log, offset, limit, ends).cache()
     try:
         next_offset = batch.agg(F.max("seq")).first()[0]
         changes = cdc.decode_changes(batch, schema, table)
@@ -158,12 +160,12 @@ def backfill(log: DataFrame, lake_root: str, first_run_ts: dt.datetime, limit: i
 
     Batch ``k`` is landed with run time ``first_run_ts + (k − 1)`` seconds so
     every batch gets its own name; the offset carried between iterations is
-    the only state.
+    the only state. Each batch reads only its own part of the log.
     """
-    results = []
+    results, ends = [], cdc.seq_range(log)
     run_ts = first_run_ts
     while True:
-        result = ingest_batch(log, lake_root, run_ts, offset, limit)
+        result = ingest_batch(log, lake_root, run_ts, offset, limit, ends=ends)
         if result.next_offset == offset:
             break
         results.append(result)

@@ -224,6 +224,19 @@ def test_log_batch_with_heavy_copies(spark):
         assert sorted(r.seq for r in ops.log_batch(log, offset, limit).collect()) == expected
 
 
+def test_log_batch_with_gaps_and_wide_ranges(spark):
+    # An invented log of 9,000 lines with gaps between, and one very wide gap, so that ends are found over several ranges.
+    from lakeingest.operators import cdc as ops
+
+    seqs = [s * 7 + s % 5 for s in range(6000)] + [10_000_000 + 3 * s for s in range(3000)]
+    lines = [{"seq": s, "data": f"COMMIT {i}" if i % 4 == 3 else f"BEGIN {i}"} for i, s in enumerate(seqs)]
+    log = spark.createDataFrame([(r["seq"], "0/1", 1, r["data"]) for r in lines], "seq bigint, lsn string, xid bigint, data string")
+    ends = ops.seq_range(log)
+    for offset, limit in ((None, 5001), (20_000, 4000), (41_000, 2500), (10_000_500, 5000), (seqs[-1], 3)):
+        expected = [r["seq"] for r in ref.log_batch(lines, offset, limit)]
+        assert sorted(r.seq for r in ops.log_batch(log, offset, limit, ends).collect()) == expected
+
+
 @pytest.mark.parametrize("root_name", ROOTS)
 @pytest.mark.parametrize("name", ["cdc_duplicate_lines", "cdc_transaction_summary", "cdc_change_summary", "cdc_decode_header", "cdc_rejects", "cdc_log_scan"])
 def test_matches_sql(spark, root_name, name):
