@@ -182,6 +182,23 @@ def test_backfill_covers_log_once(spark, case):
         assert r.capture_ts == cdc.REPORT_RUN_TS + dt.timedelta(seconds=r.batch_no - 1)
 
 
+@pytest.mark.parametrize(("limit", "lines"), [(3, 50), (10, 10), (40, 25), (7, 1000), (1000, 50)])
+def test_batches_dealt_out_together_are_those_taken_one_by_one(spark, limit, lines):
+    # An invented log with gaps, copies and an unfinished end.
+    log = [{"seq": 3 * i + i % 2, "lsn": "0/1", "xid": 1, "data": "COMMIT" if i % 9 == 4 else "BEGIN"} for i in range(200)]
+    df = spark.createDataFrame([tuple(r.values()) for r in log + log[20:60]], "seq bigint, lsn string, xid bigint, data string")
+    expected, offset = [], None
+    while batch := ref.log_batch(log, offset, limit):
+        expected.append([r["seq"] for r in batch])
+        offset = batch[-1]["seq"]
+    got, offset, ends = [], None, ops.seq_range(df)
+    while (dealt := ops.next_batches(df, offset, limit, ends, lines)) is not None:
+        rows = sorted(dealt.collect())
+        got += [[r.seq for r in rows if r.batch == b] for b in range(rows[-1].batch + 1)]
+        offset = rows[-1].seq
+    assert got == expected
+
+
 def test_apply_snapshot_matches_replay(spark, case):
     root, _, _, decoded = case
     snap = pq.read_table(f"{root}/loja_cliente.parquet").to_pylist()
